@@ -84,6 +84,8 @@ def _account_timeline(
         clipped_days(F.col("data_actual_date"), F.col("data_actual_end_date"), start, end, open_ended=False).alias("_days"),
         F.col("data_actual_date").alias("_from"),
         "char_type",
+        "currency_rk",
+        "account_number",
         null_money.alias("credit_amount"),
         null_money.alias("credit_amount_rub"),
         null_money.alias("debet_amount"),
@@ -95,6 +97,8 @@ def _account_timeline(
         F.array("on_date").alias("_days"),
         F.lit(None).cast("date").alias("_from"),
         F.lit(None).cast("string").alias("char_type"),
+        F.lit(None).cast("bigint").alias("currency_rk"),
+        F.lit(None).cast("string").alias("account_number"),
         "credit_amount",
         "credit_amount_rub",
         "debet_amount",
@@ -105,13 +109,23 @@ def _account_timeline(
     days = events.select("*", F.explode("_days").alias("on_date")).drop("_days")
     merged = days.groupBy("account_rk", "on_date").agg(
         F.max("_active").alias("_active"),
-        F.max_by("char_type", "_from").alias("char_type"),
+        F.max_by(F.struct("char_type", "currency_rk", "account_number"), "_from").alias("_v"),
         to_money(F.sum("credit_amount")).alias("credit_amount"),
         to_money(F.sum("credit_amount_rub")).alias("credit_amount_rub"),
         to_money(F.sum("debet_amount")).alias("debet_amount"),
         to_money(F.sum("debet_amount_rub")).alias("debet_amount_rub"),
     )
-    return merged.where(F.col("_active")).drop("_active")
+    return merged.where(F.col("_active")).select(
+        "account_rk",
+        "on_date",
+        "_v.char_type",
+        "_v.currency_rk",
+        "_v.account_number",
+        "credit_amount",
+        "credit_amount_rub",
+        "debet_amount",
+        "debet_amount_rub",
+    )
 
 
 def balance_chains(
@@ -127,7 +141,8 @@ def balance_chains(
     (account_rk, balance_out, balance_out_rub), possibly several per account.
     ``turnover`` holds the turnover mart rows for the range.
 
-    Columns: on_date, account_rk, char_type, balance_in, balance_in_rub (the
+    Columns: on_date, account_rk, char_type, currency_rk and account_number
+    (of the version in force that day), balance_in, balance_in_rub (the
     previous balance this chain used, NULL when there was no previous row),
     debet_amount, credit_amount and their rouble forms (NULL without
     turnover), balance_out, balance_out_rub, restart ('no_prior_row',
@@ -222,6 +237,8 @@ def balance_chains(
         "on_date",
         "account_rk",
         "char_type",
+        "currency_rk",
+        "account_number",
         to_money(balance_in).alias("balance_in"),
         to_money(balance_in_rub).alias("balance_in_rub"),
         "debet_amount",

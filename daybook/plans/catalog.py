@@ -9,6 +9,8 @@ and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,96 @@ from daybook.operators.legs import leg_totals, posting_legs
 from daybook.operators.rates import rates_covering, rates_daily
 from daybook.operators.turnover import daily_turnover, turnover_range
 from daybook.operators.versions import account_days, accounts_valid_at, attach_account_version
-from daybook.plans.calendar import BALANCE_STEP_DAY, REPORT_DAY, SEED_DATE, YEAR_END, YEAR_START
+from daybook.operators.activity import (
+    account_activity_summary,
+    account_components,
+    approx_active_accounts,
+    approx_amount_quantiles,
+    approx_hot_accounts,
+    audit_sample,
+    dormant_accounts,
+    posting_anomaly_scores,
+    top_counterparty_pairs,
+)
+from daybook.operators.checks import check_interval_overlap, check_primary_key, conform, union_all
+from daybook.operators.forecast import turnover_forecast
+from daybook.operators.positions import (
+    account_statement,
+    average_daily_balance,
+    balance_by_ledger,
+    balance_intervals,
+    balance_reconciliation,
+    balance_restarts,
+    currency_position,
+    null_balance_days,
+    red_balances,
+    revaluation_gap,
+)
+from daybook.operators.quality import (
+    account_ledger_orphans,
+    accounts_on,
+    characteristic_mismatch,
+    currency_code_mismatch,
+    duplicate_postings,
+    inactive_account_postings,
+    null_amount_postings,
+    rate_gaps,
+    self_postings,
+    unbalanced_postings,
+    unknown_account_postings,
+)
+from daybook.operators.reports import (
+    export_report,
+    f101_periods,
+    import_report,
+    monthly_turnover,
+    posting_imbalance_by_day,
+    top_accounts_monthly,
+    turnover_by_ledger,
+    turnover_control_totals,
+    turnover_rollup,
+    verify_copy,
+)
+from daybook.plans.calendar import (
+    BALANCE_STEP_DAY,
+    MONTH_ENDS,
+    REPORT_DAY,
+    SEED_DATE,
+    YEAR_END,
+    YEAR_START,
+    month_bounds,
+)
+from daybook.operators.audit import (
+    audit_durations,
+    audit_errors,
+    audit_log_parse,
+    audit_summary,
+    audit_unpaired,
+    logged_date,
+    rerun_plan,
+)
+from daybook.plans.jobs import (
+    BALANCE_PROCESS,
+    TURNOVER_PROCESS,
+    BackfillStopped,
+    backfill,
+    mart_row_counts,
+    resume_backfill,
+    run_days,
+    store_balances,
+    store_turnover,
+)
+from daybook.schemas import (
+    DM_ACCOUNT_BALANCE_F,
+    DM_ACCOUNT_TURNOVER_F,
+    DM_F101_ROUND_F,
+    DM_F101_ROUND_F_V2,
+    ETL_LOG,
+    HOME_CURRENCY_CODES,
+    SOURCE_TABLES,
+)
 from daybook.sources.tables import SourceTables, scan_dates
+from daybook.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 SCAN_START = YEAR_START.replace(month=3, day=1)
 SCAN_END = YEAR_START.replace(month=3, day=31)
@@ -72,9 +162,7 @@ def turnover_range_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return year_turnover(_src(spark, source_dir))
 
 
-def _previous_from_snapshot(src: SourceTables, day) -> DataFrame:
-    import datetime as dt
-
+def _previous_from_snapshot(src: SourceTables, day: dt.date) -> DataFrame:
     return seed_balances(src.snapshots, src.rates, day - dt.timedelta(days=1))
 
 
@@ -189,3 +277,405 @@ def scan_dates_query(spark: SparkSession, source_dir: str) -> DataFrame:
         SCAN_END,
         ["oper_date", "debet_account_rk", "debet_amount"],
     )
+
+
+# ------------------------------------------------------------- stored marts
+
+
+def backfill_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store seed, turnover and balances for the year; rows per process and date."""
+    warehouse = Warehouse.fresh(spark, "backfill")
+    return backfill(warehouse, _src(spark, source_dir), YEAR_START, YEAR_END, SEED_DATE)
+
+
+def backfill_restart_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A month-by-month backfill stopped while writing July, then restarted."""
+    warehouse = Warehouse.fresh(spark, "restart")
+    src = _src(spark, source_dir)
+    stop_at = YEAR_START.replace(month=7)
+
+    def stop_in_july(process: str, lo, hi) -> None:
+        if process == BALANCE_PROCESS and lo >= stop_at:
+            raise BackfillStopped(f"build stopped while writing {lo.isoformat()}")
+
+    try:
+        backfill(warehouse, src, YEAR_START, YEAR_END, SEED_DATE, chunk_months=1, before_write=stop_in_july)
+    except BackfillStopped:
+        pass
+    return resume_backfill(warehouse, src, YEAR_START, YEAR_END, SEED_DATE, chunk_months=1)
+
+
+def january_run_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seed, then each day of January: turnover, then balance, committed day by day."""
+    warehouse = Warehouse.fresh(spark, "january")
+    jan_end = YEAR_START.replace(day=31)
+    return run_days(warehouse, _src(spark, source_dir), YEAR_START, jan_end, SEED_DATE)
+
+
+def rerun_date_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rerun one built date for both marts and compare the stored rows before and after."""
+    warehouse = Warehouse.fresh(spark, "rerun")
+    src = _src(spark, source_dir)
+    backfill(warehouse, src, YEAR_START, YEAR_END, SEED_DATE)
+    marts = [("turnover", DM_ACCOUNT_TURNOVER_F), ("balance", DM_ACCOUNT_BALANCE_F)]
+    day = F.col("on_date") == F.lit(REPORT_DAY)
+    before = {name: warehouse.read(spec).where(day).checkpoint() for name, spec in marts}
+    store_turnover(warehouse, src, REPORT_DAY, REPORT_DAY)
+    store_balances(warehouse, src, REPORT_DAY, REPORT_DAY)
+    rows = []
+    for name, spec in marts:
+        after = warehouse.read(spec).where(day)
+        same = before[name].exceptAll(after).isEmpty() and after.exceptAll(before[name]).isEmpty()
+        rows.append((name, REPORT_DAY, before[name].count(), after.count(), same))
+    return spark.createDataFrame(
+        rows, "mart string, on_date date, rows_before bigint, rows_after bigint, unchanged boolean"
+    )
+
+
+def mart_row_counts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per date in both marts from the seed date to the year end, zeros included."""
+    warehouse = Warehouse.fresh(spark, "counts")
+    backfill(warehouse, _src(spark, source_dir), YEAR_START, YEAR_END, SEED_DATE)
+    return mart_row_counts(warehouse, SEED_DATE, YEAR_END)
+
+
+def replace_dates_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace March of a stored turnover mart with rows for its first half only."""
+    warehouse = Warehouse.fresh(spark, "replace")
+    turnover = year_turnover(_src(spark, source_dir))
+    warehouse.replace_dates(turnover, DM_ACCOUNT_TURNOVER_F, YEAR_START, YEAR_END)
+    first_half = turnover.where(F.col("on_date").between(F.lit(SCAN_START), F.lit(SCAN_START.replace(day=15))))
+    warehouse.replace_dates(first_half, DM_ACCOUNT_TURNOVER_F, SCAN_START, SCAN_END)
+    return warehouse.read(DM_ACCOUNT_TURNOVER_F)
+
+
+def audited_write_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store three days of turnover and return the audit rows the write appended."""
+    warehouse = Warehouse.fresh(spark, "audited")
+    lo, hi = REPORT_DAY - dt.timedelta(days=2), REPORT_DAY
+    store_turnover(warehouse, _src(spark, source_dir), lo, hi)
+    log = warehouse.read(ETL_LOG)
+    parsed = audit_log_parse(log).select("log_id", "on_date", "parent_log_id")
+    starts = log.where(F.col("event") == "START").select(
+        F.col("log_id").alias("_start_id"), F.col("started_at").alias("_start_at"), logged_date(F.col("extra")).alias("_d")
+    )
+    rows = log.join(parsed, "log_id").join(
+        starts, (F.col("_d") == F.col("on_date")) & (F.col("_start_at") == F.col("started_at")), "left"
+    )
+    parent_ok = F.when(F.col("event") == "END", F.coalesce(F.col("parent_log_id") == F.col("_start_id"), F.lit(False)))
+    return rows.select("process", "object_name", "event", "on_date", "rows_affected", parent_ok.alias("parent_ok"))
+
+
+# ------------------------------------------------------------------ run log
+
+
+def audit_summary_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """START, END and ERROR counts and rows written per process."""
+    return audit_summary(_src(spark, source_dir).etl_log)
+
+
+def audit_log_parse_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed fields parsed from the free-text extra column of the run log."""
+    return audit_log_parse(_src(spark, source_dir).etl_log)
+
+
+def audit_unpaired_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs that started but never ended or failed."""
+    return audit_unpaired(_src(spark, source_dir).etl_log)
+
+
+def audit_durations_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run-time statistics per process."""
+    return audit_durations(_src(spark, source_dir).etl_log)
+
+
+def audit_errors_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed runs per process and error message."""
+    return audit_errors(_src(spark, source_dir).etl_log)
+
+
+def rerun_plan_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates each mart procedure still has to run according to the run log."""
+    return rerun_plan(_src(spark, source_dir).etl_log, [TURNOVER_PROCESS, BALANCE_PROCESS], YEAR_START, YEAR_END)
+
+
+# ------------------------------------------------------------ data quality
+
+
+def duplicate_postings_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings loaded more than once and their number of copies."""
+    return duplicate_postings(_src(spark, source_dir).postings)
+
+
+def self_postings_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings that debit and credit the same account."""
+    return self_postings(_src(spark, source_dir).postings)
+
+
+def null_amount_postings_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings with a missing date or amount."""
+    return null_amount_postings(_src(spark, source_dir).postings)
+
+
+def unknown_account_postings_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts in postings that the account dimension does not know."""
+    src = _src(spark, source_dir)
+    return unknown_account_postings(src.postings, src.accounts)
+
+
+def inactive_account_postings_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legs of the year on known accounts that are not active that day."""
+    src = _src(spark, source_dir)
+    return inactive_account_postings(src.postings, src.accounts, YEAR_START, YEAR_END)
+
+
+def unbalanced_postings_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Same-currency postings of the year whose two amounts differ."""
+    src = _src(spark, source_dir)
+    return unbalanced_postings(src.postings, src.accounts, YEAR_START, YEAR_END)
+
+
+def account_ledger_orphans_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions of the year whose ledger prefix is not in the chart of accounts."""
+    src = _src(spark, source_dir)
+    return account_ledger_orphans(src.accounts, src.ledger, YEAR_START, YEAR_END)
+
+
+def characteristic_mismatch_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions whose type disagrees with their ledger account's characteristic."""
+    src = _src(spark, source_dir)
+    return characteristic_mismatch(src.accounts, src.ledger, YEAR_START, YEAR_END)
+
+
+def currency_code_mismatch_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions whose currency code disagrees with the currency dimension."""
+    src = _src(spark, source_dir)
+    return currency_code_mismatch(src.accounts, src.currencies)
+
+
+def rate_gaps_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-currency account-days of the year converted at the default rate."""
+    src = _src(spark, source_dir)
+    days = account_days(src.accounts, YEAR_START, YEAR_END, fields=("currency_rk", "currency_code"))
+    return rate_gaps(days, rates_covering(src.rates, YEAR_START, YEAR_END), HOME_CURRENCY_CODES)
+
+
+# ---------------------------------------------------------------- activity
+
+
+def account_activity_summary_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account: legs, active days, first and last leg of the year, versions."""
+    src = _src(spark, source_dir)
+    return account_activity_summary(src.postings, src.accounts, YEAR_START, YEAR_END)
+
+
+def dormant_accounts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts open at year end without a posting in the last ninety days."""
+    src = _src(spark, source_dir)
+    return dormant_accounts(src.postings, accounts_on(src.accounts, YEAR_END), YEAR_END, 90)
+
+
+def top_counterparty_pairs_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred most frequent debit-credit account pairs of the year."""
+    return top_counterparty_pairs(_src(spark, source_dir).postings, YEAR_START, YEAR_END, 100)
+
+
+def approx_active_accounts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct accounts with turnover per day of the year."""
+    return approx_active_accounts(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
+
+
+def approx_amount_quantiles_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of debit amounts per month."""
+    return approx_amount_quantiles(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
+
+
+def approx_hot_accounts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts carrying at least one percent of the year's legs."""
+    return approx_hot_accounts(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
+
+
+def audit_sample_postings_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible uniform sample of 100 postings per month for manual audit."""
+    return audit_sample(_src(spark, source_dir).postings, YEAR_START, YEAR_END, 100, seed=20180101)
+
+
+def account_components_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of the year's posting graph."""
+    ensure_checkpoint_dir(spark)
+    return account_components(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
+
+
+def posting_anomaly_scores_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How unusual each posting of the year is for its two accounts."""
+    src = _src(spark, source_dir)
+    return posting_anomaly_scores(src.postings, src.accounts, YEAR_START, YEAR_END)
+
+
+def turnover_forecast_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily rouble turnover per currency forecast for the month after the year."""
+    src = _src(spark, source_dir)
+    typed = attach_account_version(year_turnover(src), src.accounts, fields=("currency_rk",))
+    return turnover_forecast(typed, YEAR_END, horizon_days=31, history_weeks=12)
+
+
+# ------------------------------------------------------------- balance views
+
+
+def balance_restarts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account-days whose balance restarts from zero, with the reason."""
+    return balance_restarts(year_balance_chains(_src(spark, source_dir)))
+
+
+def null_balance_days_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with NULL balances because of an unknown type."""
+    return null_balance_days(year_balances(_src(spark, source_dir)))
+
+
+def red_balances_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end balances below zero."""
+    return red_balances(year_balance_chains(_src(spark, source_dir)), MONTH_ENDS)
+
+
+def balance_intervals_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily balance mart compacted into constant-balance intervals."""
+    return balance_intervals(year_balances(_src(spark, source_dir)))
+
+
+def account_statement_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening balance, turnover and closing balance per account and day."""
+    return account_statement(year_balance_chains(_src(spark, source_dir)))
+
+
+def balance_reconciliation_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Computed month-end balances against the source snapshots."""
+    src = _src(spark, source_dir)
+    return balance_reconciliation(year_balances(src), src.snapshots, MONTH_ENDS)
+
+
+def revaluation_gap_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-end rouble balances at the current rate against the stored ones."""
+    src = _src(spark, source_dir)
+    return revaluation_gap(year_balance_chains(src), rates_covering(src.rates, YEAR_END, YEAR_END), YEAR_END)
+
+
+def currency_position_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily balances per currency and account type."""
+    return currency_position(year_balance_chains(_src(spark, source_dir)))
+
+
+def average_daily_balance_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average daily balance per account and month."""
+    return average_daily_balance(year_balances(_src(spark, source_dir)))
+
+
+def balance_by_ledger_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end rouble balances per ledger account and type."""
+    return balance_by_ledger(year_balance_chains(_src(spark, source_dir)), MONTH_ENDS)
+
+
+# --------------------------------------------------------- turnover reports
+
+
+def year_typed_turnover(src: SourceTables) -> DataFrame:
+    return attach_account_version(year_turnover(src), src.accounts, fields=("account_number",))
+
+
+def monthly_turnover_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly turnover per account."""
+    return monthly_turnover(year_turnover(_src(spark, source_dir)))
+
+
+def turnover_by_ledger_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily rouble turnover per ledger account."""
+    return turnover_by_ledger(year_typed_turnover(_src(spark, source_dir)))
+
+
+def turnover_rollup_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rouble turnover by chapter and ledger account with subtotals."""
+    src = _src(spark, source_dir)
+    return turnover_rollup(year_typed_turnover(src), src.ledger)
+
+
+def top_accounts_monthly_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten accounts with the largest gross rouble turnover per month."""
+    return top_accounts_monthly(year_turnover(_src(spark, source_dir)), 10)
+
+
+def posting_imbalance_by_day_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily rouble debit against credit totals."""
+    return posting_imbalance_by_day(year_turnover(_src(spark, source_dir)))
+
+
+def turnover_control_totals_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Posting sums against turnover mart sums per day."""
+    src = _src(spark, source_dir)
+    return turnover_control_totals(src.postings, year_turnover(src), YEAR_START, YEAR_END)
+
+
+# ------------------------------------------------------------ period report
+
+
+def _year_report_inputs(src: SourceTables) -> tuple[DataFrame, DataFrame]:
+    balances = year_seed(src).unionByName(year_balances(src))
+    return balances, year_turnover(src)
+
+
+def f101_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Period report by ledger account for January, stored in its report table."""
+    src = _src(spark, source_dir)
+    balances, turnover = _year_report_inputs(src)
+    jan = (YEAR_START, YEAR_START.replace(day=31))
+    report = f101_periods(balances, turnover, src.accounts, src.ledger, [jan], HOME_CURRENCY_CODES)
+    warehouse = Warehouse.fresh(spark, "f101")
+    warehouse.replace_dates(report, DM_F101_ROUND_F, jan[0], jan[0])
+    return warehouse.read(DM_F101_ROUND_F).where(F.col("from_date") == F.lit(jan[0]))
+
+
+def f101_monthly_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Period report for every month of the year in one job."""
+    src = _src(spark, source_dir)
+    balances, turnover = _year_report_inputs(src)
+    return f101_periods(balances, turnover, src.accounts, src.ledger, month_bounds(YEAR_START.year), HOME_CURRENCY_CODES)
+
+
+def verify_copy_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the January report to text, import it into the copy table and compare."""
+    original = f101_report_query(spark, source_dir)
+    warehouse = Warehouse.fresh(spark, "f101-copy")
+    export_path = warehouse.extra_path("export", "dm_f101_round_f")
+    export_report(original, export_path)
+    imported = import_report(spark, export_path, DM_F101_ROUND_F_V2.schema)
+    lo = YEAR_START
+    warehouse.replace_dates(imported, DM_F101_ROUND_F_V2, lo, lo)
+    copy = warehouse.read(DM_F101_ROUND_F_V2).where(F.col("from_date") == F.lit(lo))
+    return verify_copy(original, copy)
+
+
+# ------------------------------------------------------------ table checks
+
+
+def conform_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared-schema violations of the six source tables."""
+    src = _src(spark, source_dir)
+    return union_all([conform(spark.read.parquet(src.path(name)), spec) for name, spec in SOURCE_TABLES.items()])
+
+
+def check_primary_key_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated primary keys in the source tables and the run log."""
+    src = _src(spark, source_dir)
+    tables = [spec for spec in SOURCE_TABLES.values() if spec.primary_key] + [ETL_LOG]
+    return union_all([check_primary_key(src.read(spec.name), spec.name, spec.primary_key) for spec in tables])
+
+
+def check_interval_overlap_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping versions in the four versioned dimensions."""
+    src = _src(spark, source_dir)
+    return union_all(
+        [
+            check_interval_overlap(src.accounts, "md_account_d", "account_rk", "data_actual_date", "data_actual_end_date"),
+            check_interval_overlap(src.currencies, "md_currency_d", "currency_rk", "data_actual_date", "data_actual_end_date"),
+            check_interval_overlap(src.rates, "md_exchange_rate_d", "currency_rk", "data_actual_date", "data_actual_end_date"),
+            check_interval_overlap(src.ledger, "md_ledger_account_s", "ledger_account", "start_date", "end_date"),
+        ]
+    )

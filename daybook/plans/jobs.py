@@ -243,3 +243,11 @@ def resume_backfill(
             store_turnover(warehouse, src, lo, hi)
             store_balances(warehouse, src, lo, hi)
     return mart_summary(warehouse, start, end, seed_date)
+
+
+def mart_row_counts(warehouse: Warehouse, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows per calendar date of [first, last] in the turnover and balance marts, 0 when empty."""
+    turnover = warehouse.row_counts(DM_ACCOUNT_TURNOVER_F, first, last)
+    balances = warehouse.row_counts(DM_ACCOUNT_BALANCE_F, first, last)
+    rows = [(d, turnover.get(d, 0), balances.get(d, 0)) for d in day_range(first, last)]
+    return warehouse.spark.createDataFrame(rows, "on_date date, turnover_rows bigint, balance_rows bigint")

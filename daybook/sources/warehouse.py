@@ -23,13 +23,28 @@ from daybook.schemas import ALL_TABLES, TableSpec
 
 
 def shared_scratch_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    Falls back to a folder under the SQL warehouse directory, which is shared
+    storage on a cluster, when the session names no checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/daybook-checkpoints"
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable, setting the folder only when none is set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = shared_scratch_root(spark)
+    sc.setCheckpointDir(root)
+    return root
+
+
 class Warehouse:
     """The ``dm`` marts, ``logs`` run log and check outputs under one root folder."""
 
