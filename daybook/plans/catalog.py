@@ -113,11 +113,13 @@ from daybook.schemas import (
     DM_F101_ROUND_F,
     DM_F101_ROUND_F_V2,
     ETL_LOG,
+    FT_POSTING_F,
     HOME_CURRENCY_CODES,
     SOURCE_TABLES,
 )
 from daybook.sources.tables import SourceTables, scan_dates
 from daybook.sources.warehouse import Warehouse, ensure_checkpoint_dir
+from daybook.streaming.ledger_stream import start_audit_monitor, start_quarantine_streams, start_turnover_stream
 
 SCAN_START = YEAR_START.replace(month=3, day=1)
 SCAN_END = YEAR_START.replace(month=3, day=31)
@@ -679,3 +681,54 @@ def check_interval_overlap_query(spark: SparkSession, source_dir: str) -> DataFr
             check_interval_overlap(src.ledger, "md_ledger_account_s", "ledger_account", "start_date", "end_date"),
         ]
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_turnover_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turnover mart maintained from the postings read as a stream."""
+    warehouse = Warehouse.fresh(spark, "stream-turnover")
+    src = _src(spark, source_dir)
+    query = start_turnover_stream(warehouse, src, YEAR_START, YEAR_END, warehouse.extra_path("_streams", "turnover"))
+    query.awaitTermination()
+    return warehouse.read(DM_ACCOUNT_TURNOVER_F).where(F.col("on_date").between(F.lit(YEAR_START), F.lit(YEAR_END)))
+
+
+def streaming_balance_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance mart kept current as postings stream in, late ones included."""
+    warehouse = Warehouse.fresh(spark, "stream-balance")
+    src = _src(spark, source_dir)
+    query = start_turnover_stream(
+        warehouse,
+        src,
+        YEAR_START,
+        YEAR_END,
+        warehouse.extra_path("_streams", "turnover"),
+        with_balances=True,
+        seed_date=SEED_DATE,
+    )
+    query.awaitTermination()
+    return warehouse.read(DM_ACCOUNT_BALANCE_F).where(F.col("on_date").between(F.lit(YEAR_START), F.lit(YEAR_END)))
+
+
+def streaming_posting_quarantine_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed postings that cannot be booked, with the reason."""
+    warehouse = Warehouse.fresh(spark, "stream-quarantine")
+    clean = warehouse.extra_path("ds", "ft_posting_f_clean")
+    quarantine = warehouse.extra_path("ds", "ft_posting_f_quarantine")
+    queries = start_quarantine_streams(
+        _src(spark, source_dir), YEAR_START, YEAR_END, clean, quarantine, warehouse.extra_path("_streams", "quarantine")
+    )
+    for q in queries:
+        q.awaitTermination()
+    return spark.read.schema(FT_POSTING_F.schema.add("reason", "string")).parquet(quarantine)
+
+
+def streaming_audit_monitor_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly run starts, ends and errors per process from the run log read as a stream."""
+    warehouse = Warehouse.fresh(spark, "stream-audit")
+    table = warehouse.extra_path("logs", "etl_log_hourly")
+    query = start_audit_monitor(_src(spark, source_dir), table, warehouse.extra_path("_streams", "audit"))
+    query.awaitTermination()
+    return spark.read.parquet(table)

@@ -36,6 +36,24 @@ class SourceTables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), ALL_TABLES[name])
 
+    def stream(self, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+        """Read a table as a stream of its files, oldest first.
+
+        A table stored as one file is read through its folder with a file-name
+        filter, since a streaming file source needs a directory.
+        """
+        spec = ALL_TABLES[name]
+        path = self.path(name)
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        reader = self.spark.readStream.schema(spec.schema)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        if fs.getFileStatus(jpath).isDirectory():
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.folder)
+
     @property
     def postings(self) -> DataFrame:
         return self.read("ft_posting_f")

@@ -146,16 +146,8 @@ class Warehouse:
         path = self.path(spec)
         if start > end:
             return {}
-        new_rows = df.where(F.col(col).between(as_date(start), as_date(end))).select(*spec.schema.fieldNames())
-        seen = Observation(f"dates-{uuid.uuid4().hex}")
-        observed = new_rows.observe(seen, F.collect_set(col).alias("dates"))
-        (
-            observed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(col)
-            .parquet(path)
-        )
-        written = set(seen.get.get("dates") or [])
+        new_rows = df.where(F.col(col).between(as_date(start), as_date(end)))
+        written = self.replace_partitions(new_rows, spec)
         stale = self.stored_dates(spec, start, end) - written
         if stale:
             data_schema = [f for f in spec.schema.fields if f.name != col]
@@ -167,6 +159,28 @@ class Warehouse:
         n = (end - start).days
         return {start + dt.timedelta(days=i): counts.get(start + dt.timedelta(days=i), 0) for i in range(n + 1)}
 
+    def replace_partitions(self, df: DataFrame, spec: TableSpec | str) -> set[dt.date]:
+        """Replace every date that ``df`` has rows for; other dates stay as they are.
+
+        Rows are range-partitioned by (date, first key) before the write, so
+        each task writes a contiguous slice of dates and a large date is split
+        over several files instead of one task. Returns the dates written.
+        """
+        spec = ALL_TABLES[spec] if isinstance(spec, str) else spec
+        col = spec.date_column
+        names = spec.schema.fieldNames()
+        seen = Observation(f"dates-{uuid.uuid4().hex}")
+        cluster = [c for c in ("account_rk", "ledger_account") if c in names][:1]
+        laid_out = df.select(*names).repartitionByRange(col, *cluster)
+        observed = laid_out.observe(seen, F.collect_set(col).alias("dates"))
+        (
+            observed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(col)
+            .parquet(self.path(spec))
+        )
+        return set(seen.get.get("dates") or [])
+
     def append(self, df: DataFrame, spec: TableSpec | str) -> None:
         spec = ALL_TABLES[spec] if isinstance(spec, str) else spec
         df.select(*spec.schema.fieldNames()).write.mode("append").parquet(self.path(spec))
