@@ -96,6 +96,7 @@ from daybook.operators.audit import (
     logged_date,
     rerun_plan,
 )
+from daybook.plans.ingest import ingest_sources
 from daybook.plans.jobs import (
     BALANCE_PROCESS,
     TURNOVER_PROCESS,
@@ -732,3 +733,9 @@ def streaming_audit_monitor_query(spark: SparkSession, source_dir: str) -> DataF
     query = start_audit_monitor(_src(spark, source_dir), table, warehouse.extra_path("_streams", "audit"))
     query.awaitTermination()
     return spark.read.parquet(table)
+
+
+def ingest_ds_tables_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the six source tables with validation into a fresh warehouse."""
+    warehouse = Warehouse.fresh(spark, "ingest")
+    return ingest_sources(warehouse, _src(spark, source_dir))
