@@ -117,12 +117,19 @@ def top_accounts_monthly(turnover: DataFrame, top: int) -> DataFrame:
 
 def posting_imbalance_by_day(turnover: DataFrame) -> DataFrame:
     """Daily rouble debit and credit totals across all accounts and their difference."""
-    zero = F.lit(0).cast("decimal(38,8)")
+    # Sums of decimal(23,8) are decimal(33,8); their difference is an exact
+    # decimal(34,8). Widening to (38,8) first would make Spark drop a digit.
+    zero = F.lit(0).cast("decimal(33,8)")
     sums = turnover.groupBy("on_date").agg(
-        F.coalesce(F.sum("debet_amount_rub").cast("decimal(38,8)"), zero).alias("debit_rub"),
-        F.coalesce(F.sum("credit_amount_rub").cast("decimal(38,8)"), zero).alias("credit_rub"),
+        F.coalesce(F.sum("debet_amount_rub"), zero).alias("_deb"),
+        F.coalesce(F.sum("credit_amount_rub"), zero).alias("_cre"),
+    )
+    return sums.select(
+        "on_date",
+        F.col("_deb").cast("decimal(38,8)").alias("debit_rub"),
+        F.col("_cre").cast("decimal(38,8)").alias("credit_rub"),
+        (F.col("_deb") - F.col("_cre")).cast("decimal(38,8)").alias("difference"),
     )
-    return sums.withColumn("difference", (F.col("debit_rub") - F.col("credit_rub")).cast("decimal(38,8)"))
 
 
 def turnover_control_totals(postings: DataFrame, turnover: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
