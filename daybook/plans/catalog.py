@@ -48,6 +48,7 @@ from daybook.operators.positions import (
     balance_intervals,
     balance_reconciliation,
     balance_restarts,
+    balance_roll_check,
     currency_position,
     null_balance_days,
     red_balances,
@@ -572,6 +573,21 @@ def average_daily_balance_query(spark: SparkSession, source_dir: str) -> DataFra
     return average_daily_balance(year_balances(_src(spark, source_dir)))
 
 
+def balance_roll_check_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integrity check of the stored balance mart against the stored turnover mart."""
+    warehouse = Warehouse.fresh(spark, "roll-check")
+    src = _src(spark, source_dir)
+    backfill(warehouse, src, YEAR_START, YEAR_END, SEED_DATE)
+    second = YEAR_START + dt.timedelta(days=1)
+    return balance_roll_check(
+        warehouse.read(DM_ACCOUNT_BALANCE_F),
+        warehouse.read(DM_ACCOUNT_TURNOVER_F),
+        account_days(src.accounts, second, YEAR_END, fields=("char_type",)),
+        second,
+        YEAR_END,
+    )
+
+
 def balance_by_ledger_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end rouble balances per ledger account and type."""
     return balance_by_ledger(year_balance_chains(_src(spark, source_dir)), MONTH_ENDS)
