@@ -49,6 +49,7 @@ from daybook.operators.positions import (
     balance_reconciliation,
     balance_restarts,
     balance_roll_check,
+    lost_opening_balances,
     currency_position,
     null_balance_days,
     red_balances,
@@ -588,6 +589,12 @@ def balance_roll_check_query(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def lost_opening_balances_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening balances of the seed date that never enter the balance chain."""
+    src = _src(spark, source_dir)
+    return lost_opening_balances(year_seed(src), src.accounts, YEAR_START)
+
+
 def balance_by_ledger_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end rouble balances per ledger account and type."""
     return balance_by_ledger(year_balance_chains(_src(spark, source_dir)), MONTH_ENDS)
