@@ -152,40 +152,45 @@ def balance_chains(
     valid = is_known_type(F.col("char_type"))
     mv = signed_change(F.col("char_type"), F.col("debet_amount"), F.col("credit_amount"))
     mv_rub = signed_change(F.col("char_type"), F.col("debet_amount_rub"), F.col("credit_amount_rub"))
-
     by_day = Window.partitionBy("account_rk").orderBy("on_date")
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    steps = (
-        timeline.withColumn("_valid", valid)
-        .withColumn("_mv", F.coalesce(mv, zero_money()))
-        .withColumn("_mv_rub", F.coalesce(mv_rub, zero_money()))
-        .withColumn("_prev_day", F.lag("on_date").over(by_day))
-        .withColumn("_prev_valid", F.lag("_valid").over(by_day))
-        .withColumn("_first_day", F.first("on_date").over(running))
+    # Level 1: everything that needs only the day's own values. One select, so
+    # Spark evaluates these window functions in a single pass over the sort.
+    level1 = timeline.select(
+        "*",
+        valid.alias("_valid"),
+        F.coalesce(mv, zero_money()).alias("_mv"),
+        F.coalesce(mv_rub, zero_money()).alias("_mv_rub"),
+        F.lag("on_date").over(by_day).alias("_prev_day"),
+        F.lag(valid).over(by_day).alias("_prev_valid"),
+        F.first("on_date").over(running).alias("_first_day"),
+        F.sum(F.coalesce(mv, zero_money())).over(running).alias("_cum"),
+        F.sum(F.coalesce(mv_rub, zero_money())).over(running).alias("_cum_rub"),
     )
     gap = F.col("_prev_day").isNull() | (F.col("_prev_day") != F.date_sub(F.col("on_date"), 1))
-    steps = (
-        steps.withColumn("_gap", gap)
-        .withColumn("_break", F.col("_gap") | ~F.col("_prev_valid"))
-        .withColumn("_run", F.sum(F.col("_gap").cast("int")).over(running))
-        .withColumn("_segment", F.sum(F.col("_break").cast("int")).over(running))
-        .withColumn("_cum", F.sum("_mv").over(running))
-        .withColumn("_cum_rub", F.sum("_mv_rub").over(running))
+    flagged = level1.withColumn("_gap", gap).withColumn("_break", F.col("_gap") | ~F.col("_prev_valid"))
+    # Level 2: segment counters and the running total at each segment start.
+    brk = F.col("_break")
+    steps = flagged.select(
+        "*",
+        F.sum(F.col("_gap").cast("int")).over(running).alias("_run"),
+        F.sum(brk.cast("int")).over(running).alias("_segment"),
+        F.last(F.when(brk, F.col("_cum") - F.col("_mv")), ignorenulls=True).over(running).alias("_base"),
+        F.last(F.when(brk, F.col("_cum_rub") - F.col("_mv_rub")), ignorenulls=True).over(running).alias("_base_rub"),
     )
     steps = (
-        steps.withColumn("_base", F.last(F.when(F.col("_break"), F.col("_cum") - F.col("_mv")), ignorenulls=True).over(running))
-        .withColumn(
-            "_base_rub",
-            F.last(F.when(F.col("_break"), F.col("_cum_rub") - F.col("_mv_rub")), ignorenulls=True).over(running),
-        )
-        .withColumn("_in_segment", F.col("_cum") - F.col("_base"))
+        steps.withColumn("_in_segment", F.col("_cum") - F.col("_base"))
         .withColumn("_in_segment_rub", F.col("_cum_rub") - F.col("_base_rub"))
-        .withColumn("_prev_in_segment", F.lag("_in_segment").over(by_day))
-        .withColumn("_prev_in_segment_rub", F.lag("_in_segment_rub").over(by_day))
         .withColumn("_opening_run", (F.col("_run") == 1) & (F.col("_first_day") == as_date(start)))
         .withColumn("_opening_segment", F.col("_opening_run") & (F.col("_segment") == 1))
-        .withColumn("_prev_opening_segment", F.lag("_opening_segment").over(by_day))
+    )
+    # Level 3, only used for the step details (pruned when just balances are read).
+    steps = steps.select(
+        "*",
+        F.lag("_in_segment").over(by_day).alias("_prev_in_segment"),
+        F.lag("_in_segment_rub").over(by_day).alias("_prev_in_segment_rub"),
+        F.lag("_opening_segment").over(by_day).alias("_prev_opening_segment"),
     )
 
     open_rows = opening.select(
