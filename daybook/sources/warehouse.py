@@ -162,16 +162,15 @@ class Warehouse:
     def replace_partitions(self, df: DataFrame, spec: TableSpec | str) -> set[dt.date]:
         """Replace every date that ``df`` has rows for; other dates stay as they are.
 
-        Rows are range-partitioned by (date, first key) before the write, so
-        each task writes a contiguous slice of dates and a large date is split
-        over several files instead of one task. Returns the dates written.
+        Rows are rebalanced by date before the write (Spark's REBALANCE hint):
+        adaptive execution splits a large date over several files and packs
+        small dates together, without a sampling pass over the input. Returns
+        the dates written.
         """
         spec = ALL_TABLES[spec] if isinstance(spec, str) else spec
         col = spec.date_column
-        names = spec.schema.fieldNames()
         seen = Observation(f"dates-{uuid.uuid4().hex}")
-        cluster = [c for c in ("account_rk", "ledger_account") if c in names][:1]
-        laid_out = df.select(*names).repartitionByRange(col, *cluster)
+        laid_out = df.select(*spec.schema.fieldNames()).hint("rebalance", col)
         observed = laid_out.observe(seen, F.collect_set(col).alias("dates"))
         (
             observed.write.mode("overwrite")
