@@ -74,10 +74,30 @@ def top_counterparty_pairs(postings: DataFrame, start: dt.date, end: dt.date, to
     )
 
 
-def approx_active_accounts(postings: DataFrame, start: dt.date, end: dt.date, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the distinct accounts with a leg on each day."""
-    legs = posting_legs(scan_dates(postings, "oper_date", start, end))
-    return legs.groupBy("on_date").agg(F.approx_count_distinct("account_rk", rsd).cast("double").alias("approx_accounts"))
+def approx_active_accounts(
+    postings: DataFrame, start: dt.date, end: dt.date, rsd: float = 0.01, exact_below: int = 2000
+) -> DataFrame:
+    """Distinct accounts with a leg on each day: a HyperLogLog estimate, exact for small days.
+
+    One sketch per day keeps the shuffle at a few kilobytes per day whatever
+    the volume; its relative error is ``rsd``. A sketch can still miss by one
+    on a day with a handful of accounts, which is a large relative error, so
+    days estimated below ``exact_below`` are counted exactly from their legs.
+    """
+    legs = posting_legs(scan_dates(postings, "oper_date", start, end)).select("on_date", "account_rk")
+    estimate = legs.groupBy("on_date").agg(F.approx_count_distinct("account_rk", rsd).alias("_est"))
+    # At most one row per day of the range, so broadcasting it is bounded.
+    small_days = F.broadcast(estimate.where(F.col("_est") < exact_below).select("on_date"))
+    exact = (
+        legs.join(small_days, "on_date", "left_semi")
+        .select("on_date", "account_rk")
+        .distinct()
+        .groupBy("on_date")
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return estimate.join(exact, "on_date", "left").select(
+        "on_date", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_accounts")
+    )
 
 
 def approx_amount_quantiles(
