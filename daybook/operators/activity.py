@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.sizing import broadcast_if_small
+from daybook.functions.skew import salted_join
 from daybook.functions.temporal import as_date, month_start
 from daybook.operators.legs import posting_legs
 from daybook.sources.tables import scan_dates
@@ -224,19 +225,21 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame, start: dt.d
     over its legs in the range come exactly from partial sums. Each leg of a
     posting gets a z-score against its own account; the score is the larger
     absolute z-score, plus 3 when either account has no version in force on
-    the posting date. A NULL amount scores 0 on its side.
+    the posting date. A NULL amount scores 0 on its side. Accounts that carry
+    a large share of all legs are salted in the joins back to the postings.
     """
     rows = scan_dates(postings, "oper_date", start, end)
     legs = posting_legs(rows)
     amount = F.when(F.col("side") == "C", F.col("credit_amount")).otherwise(F.col("debet_amount"))
-    stats = broadcast_if_small(
+    stats = (
         legs.select("account_rk", _log_size(amount).alias("_x"))
         .groupBy("account_rk")
-        .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_sd"))
-    )
-    in_force = (
-        account_days_of(accounts, legs.select("account_rk", "on_date").distinct())
+        .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_sd"), F.count(F.lit(1)).alias("_n"))
     )
+    total = legs.select(F.count(F.lit(1))).scalar()
+    # Each hot account holds at least 1/1000 of the legs: at most 1000 rows.
+    hot = stats.where(F.col("_n") * F.lit(1000) >= total).select("account_rk")
+    in_force = account_days_of(accounts, legs.select("account_rk", "on_date").distinct())
 
     def with_side(df: DataFrame, acc_col: str, amount_col: str, p: str) -> DataFrame:
         s = stats.select(F.col("account_rk").alias(acc_col), F.col("_mean").alias(f"_{p}_mean"), F.col("_sd").alias(f"_{p}_sd"))
@@ -244,11 +247,9 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame, start: dt.d
         z = F.when(
             F.col(f"_{p}_sd") > 0, F.abs(_log_size(F.col(amount_col)) - F.col(f"_{p}_mean")) / F.col(f"_{p}_sd")
         )
-        return (
-            df.join(s, acc_col, "left")
-            .join(active, [acc_col, "oper_date"], "left")
-            .withColumn(f"{p}_z", F.coalesce(z, F.lit(0.0)))
-        )
+        hot_side = hot.select(F.col("account_rk").alias(acc_col))
+        joined = salted_join(df, s, [acc_col], "left", hot=hot_side)
+        return joined.join(active, [acc_col, "oper_date"], "left").withColumn(f"{p}_z", F.coalesce(z, F.lit(0.0)))
 
     scored = with_side(with_side(rows, "debet_account_rk", "debet_amount", "d"), "credit_account_rk", "credit_amount", "c")
     inactive = F.when(F.col("_d_ok").isNull() | F.col("_c_ok").isNull(), F.lit(3.0)).otherwise(F.lit(0.0))
