@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.functions.money import unit_rate
 from daybook.functions.sizing import broadcast_if_small
@@ -746,7 +747,8 @@ def streaming_posting_quarantine_query(spark: SparkSession, source_dir: str) ->
     )
     for q in queries:
         q.awaitTermination()
-    return spark.read.schema(FT_POSTING_F.schema.add("reason", "string")).parquet(quarantine)
+    schema = T.StructType([*FT_POSTING_F.schema.fields, T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(quarantine)
 
 
 def streaming_audit_monitor_query(spark: SparkSession, source_dir: str) -> DataFrame:
