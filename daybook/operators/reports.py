@@ -182,28 +182,40 @@ def f101_periods(
     measure is in roubles and 0 when nothing contributes.
     """
     spark = balances.sparkSession
-    plist = spark.createDataFrame(
-        [(lo, hi, lo - dt.timedelta(days=1)) for lo, hi in periods], "from_date date, to_date date, _before date"
+    plist = F.broadcast(
+        spark.createDataFrame([(lo, hi) for lo, hi in periods], "from_date date, to_date date")
     )
-    plist = F.broadcast(plist)
-
-    opening = balances.join(plist, F.col("on_date") == F.col("_before")).select(
-        "from_date", "to_date", "account_rk", F.col("balance_out_rub").alias("_bin")
+    # Each period reads balances on two days: the day before it (opening) and
+    # its last day (closing). One join tags every balance row with the
+    # periods it opens or closes, so the balance plan is consumed once.
+    boundaries = F.broadcast(
+        spark.createDataFrame(
+            [(lo, hi, lo - dt.timedelta(days=1), True) for lo, hi in periods]
+            + [(lo, hi, hi, False) for lo, hi in periods],
+            "from_date date, to_date date, _day date, _opening boolean",
+        )
     )
-    closing = balances.join(plist, F.col("on_date") == F.col("to_date")).select(
-        "from_date", "to_date", "account_rk", F.col("balance_out_rub").alias("_bout")
+    at_bounds = balances.join(boundaries, F.col("on_date") == F.col("_day")).select(
+        "from_date",
+        "to_date",
+        "account_rk",
+        F.when(F.col("_opening"), F.col("balance_out_rub")).alias("_bin"),
+        F.lit(None).cast(MONEY).alias("_deb"),
+        F.lit(None).cast(MONEY).alias("_cre"),
+        F.when(~F.col("_opening"), F.col("balance_out_rub")).alias("_bout"),
     )
     moved = turnover.join(plist, F.col("on_date").between(F.col("from_date"), F.col("to_date"))).select(
-        "from_date", "to_date", "account_rk", F.col("debet_amount_rub").alias("_deb"), F.col("credit_amount_rub").alias("_cre")
+        "from_date",
+        "to_date",
+        "account_rk",
+        F.lit(None).cast(MONEY).alias("_bin"),
+        F.col("debet_amount_rub").alias("_deb"),
+        F.col("credit_amount_rub").alias("_cre"),
+        F.lit(None).cast(MONEY).alias("_bout"),
     )
     measures = ("_bin", "_deb", "_cre", "_bout")
-    cols = ["from_date", "to_date", "account_rk", *measures]
-
-    def padded(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(MONEY).alias(c) for c in cols])
-
     per_account = (
-        padded(opening).unionByName(padded(closing)).unionByName(padded(moved))
+        at_bounds.unionByName(moved)
         .groupBy("from_date", "to_date", "account_rk")
         .agg(*[F.sum(m).alias(m) for m in measures])
     )

@@ -162,11 +162,14 @@ def backfill(
     """Build and store the seed, turnover and balance marts for [start, end].
 
     Overlapping account or rate versions are stored as a side output under
-    ``checks/version_overlaps``. With ``chunk_months`` the range is built in
+    ``checks/version_overlaps``, in a folder of their own per run. With ``chunk_months`` the range is built in
     pieces that commit in order, so a failure keeps the pieces before it.
     Returns the rows each mart holds per process and date afterwards.
     """
-    warehouse.overwrite(version_overlaps(src), warehouse.extra_path("checks", "version_overlaps"))
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version_overlaps(src).write.mode("errorifexists").parquet(
+        f"{warehouse.extra_path('checks', 'version_overlaps')}/run={run}"
+    )
     if seed_date is not None:
         store_seed(warehouse, src, seed_date)
     pieces = month_chunks(start, end, chunk_months) if chunk_months else ([(start, end)] if start <= end else [])

@@ -183,9 +183,3 @@ class Warehouse:
     def append(self, df: DataFrame, spec: TableSpec | str) -> None:
         spec = ALL_TABLES[spec] if isinstance(spec, str) else spec
         df.select(*spec.schema.fieldNames()).write.mode("append").parquet(self.path(spec))
-
-    def overwrite(self, df: DataFrame, path: str, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-        writer.parquet(path)
