@@ -644,8 +644,17 @@ def turnover_control_totals_query(spark: SparkSession, source_dir: str) -> DataF
 
 
 def _year_report_inputs(src: SourceTables) -> tuple[DataFrame, DataFrame]:
-    balances = year_seed(src).unionByName(year_balances(src))
-    return balances, year_turnover(src)
+    """Seed plus daily balances, and turnover, of the year for the period report.
+
+    The report reads the turnover twice (directly and through the balances),
+    so the turnover and the seed are checkpointed once: the postings are
+    scanned a single time instead of once per consumer.
+    """
+    ensure_checkpoint_dir(src.spark)
+    seed = year_seed(src).checkpoint()
+    turnover = year_turnover(src).checkpoint()
+    balances = balance_range(src.accounts, seed, turnover, YEAR_START, YEAR_END)
+    return seed.unionByName(balances), turnover
 
 
 def f101_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
