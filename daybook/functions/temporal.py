@@ -59,10 +59,6 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month").cast("date")
 
 
-def to_date_value(value: dt.date | str) -> dt.date:
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value
-
-
 def day_range(start: dt.date, end: dt.date) -> list[dt.date]:
     """Calendar days from start to end inclusive; empty when start > end."""
     n = (end - start).days

@@ -19,10 +19,6 @@ from daybook.functions.temporal import as_date, month_start
 from daybook.operators.legs import posting_legs
 from daybook.sources.tables import scan_dates
 
-# Buckets used to pre-rank candidates before a per-group top-k.
-RANK_BUCKETS = 64
-
-
 def account_activity_summary(postings: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Legs, active days, first and last leg date and version count per account."""
     legs = posting_legs(scan_dates(postings, "oper_date", start, end))

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.sizing import broadcast_if_small
-from daybook.functions.temporal import as_date, interval_end, month_start
-from daybook.operators.quality import ledger_number
+from daybook.functions.temporal import interval_end, month_start
 from daybook.operators.versions import usable_versions
 from daybook.schemas import F101_MEASURES, MONEY
 from daybook.sources.tables import scan_dates

@@ -124,7 +124,3 @@ EXPECTED_BALANCES = {
     for i, cell in enumerate(cells)
     if cell is not None
 }
-
-
-def as_money_tuple(row, names):
-    return tuple(money(row[n]) if isinstance(row[n], (int, float, str, Decimal)) and n not in ("account_rk",) else row[n] for n in names)

@@ -140,3 +140,18 @@ def _daily_build_with_stop(wh, sources, hook):
         store_turnover(wh, sources, day, day, hook)
         store_balances(wh, sources, day, day, hook)
         day += dt.timedelta(days=1)
+
+
+def test_create_tables_makes_every_declared_table_once(spark, scratch_dir):
+    from daybook.schemas import ALL_TABLES
+
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.create_tables()
+    wh.create_tables()
+    for spec in ALL_TABLES.values():
+        if spec.layer == "ds":
+            continue
+        assert wh.exists(wh.path(spec))
+        df = wh.read(spec)
+        assert df.schema.fieldNames() == spec.schema.fieldNames()
+        assert df.count() == 0
