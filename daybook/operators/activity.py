@@ -18,6 +18,7 @@ from daybook.functions.skew import salted_join
 from daybook.functions.temporal import as_date, month_start
 from daybook.operators.legs import posting_legs
 from daybook.sources.tables import scan_dates
+from daybook.sources.warehouse import ensure_checkpoint_dir
 
 def account_activity_summary(postings: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Legs, active days, first and last leg date and version count per account."""
@@ -171,6 +172,7 @@ def account_components(postings: DataFrame, start: dt.date, end: dt.date) -> Dat
     each vertex's degree (never all pairs of a neighbourhood). Each round's
     edges are checkpointed to the shared checkpoint folder to cut lineage.
     """
+    ensure_checkpoint_dir(postings.sparkSession)
     rows = scan_dates(postings, "oper_date", start, end).select(
         F.col("credit_account_rk").alias("a"), F.col("debet_account_rk").alias("b")
     )
