@@ -109,6 +109,7 @@ from daybook.plans.jobs import (
     resume_backfill,
     run_days,
     store_balances,
+    store_seed,
     store_turnover,
 )
 from daybook.schemas import (
@@ -153,14 +154,17 @@ def year_balances(src: SourceTables) -> DataFrame:
 
 
 def seed_balances_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Opening balances of the seed date in account currency and roubles."""
-    return year_seed(_src(spark, source_dir))
+    """Store the opening balances of the seed date (audited) and return the stored rows."""
+    warehouse = Warehouse.fresh(spark, "seed")
+    store_seed(warehouse, _src(spark, source_dir), SEED_DATE)
+    return warehouse.read(DM_ACCOUNT_BALANCE_F).where(F.col("on_date") == F.lit(SEED_DATE))
 
 
 def daily_turnover_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turnover of one business day."""
-    src = _src(spark, source_dir)
-    return daily_turnover(src.postings, src.accounts, src.rates, REPORT_DAY)
+    """Store the turnover of one business day (audited) and return the stored rows."""
+    warehouse = Warehouse.fresh(spark, "day-turnover")
+    store_turnover(warehouse, _src(spark, source_dir), REPORT_DAY, REPORT_DAY)
+    return warehouse.read(DM_ACCOUNT_TURNOVER_F).where(F.col("on_date") == F.lit(REPORT_DAY))
 
 
 def turnover_range_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,11 +177,18 @@ def _previous_from_snapshot(src: SourceTables, day: dt.date) -> DataFrame:
 
 
 def daily_balance_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One balance step from the source snapshot of the previous day."""
+    """One stored balance step, starting from the source snapshot of the previous day.
+
+    The previous day's snapshot is stored as that day's balances, the day's
+    turnover is stored, then the balance step reads both marts and stores
+    its result; all three writes are audited.
+    """
+    warehouse = Warehouse.fresh(spark, "day-balance")
     src = _src(spark, source_dir)
-    previous = _previous_from_snapshot(src, BALANCE_STEP_DAY)
-    turnover = daily_turnover(src.postings, src.accounts, src.rates, BALANCE_STEP_DAY)
-    return balance_range(src.accounts, previous, turnover, BALANCE_STEP_DAY, BALANCE_STEP_DAY)
+    store_seed(warehouse, src, BALANCE_STEP_DAY - dt.timedelta(days=1))
+    store_turnover(warehouse, src, BALANCE_STEP_DAY, BALANCE_STEP_DAY)
+    store_balances(warehouse, src, BALANCE_STEP_DAY, BALANCE_STEP_DAY)
+    return warehouse.read(DM_ACCOUNT_BALANCE_F).where(F.col("on_date") == F.lit(BALANCE_STEP_DAY))
 
 
 def balance_inputs_query(spark: SparkSession, source_dir: str) -> DataFrame:
