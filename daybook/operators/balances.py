@@ -67,13 +67,18 @@ def _account_timeline(
     start: dt.date,
     end: dt.date,
 ) -> DataFrame:
-    """Active account-days of [start, end] with the day's type and turnover.
+    """Active account-days of [start, end] with the day's version and turnover.
 
     Account versions and turnover rows are brought together by account in a
     single shuffle of the (small) versions and the (sparse) turnover; the
     versions are expanded to days only after it, so the dense frame is never
-    shuffled. Days on which an account has no valid version are dropped
-    together with their turnover.
+    shuffled. Within an account, rows are sorted by day with the day's
+    turnover row first and its versions after it, latest start first; the
+    first version row of each day takes the turnover row just before it. That
+    sort is the one the balance windows reuse, so no aggregation is needed to
+    merge a day. Days on which an account has no valid version are dropped
+    together with their turnover. ``turnover`` holds at most one row per
+    (on_date, account_rk), as the turnover mart does.
     """
     versions = usable_versions(accounts).where(
         overlaps(F.col("data_actual_date"), F.col("data_actual_end_date"), start, end, open_ended=False)
@@ -86,11 +91,8 @@ def _account_timeline(
         "char_type",
         "currency_rk",
         "account_number",
-        null_money.alias("credit_amount"),
-        null_money.alias("credit_amount_rub"),
-        null_money.alias("debet_amount"),
-        null_money.alias("debet_amount_rub"),
-        F.lit(True).alias("_active"),
+        *[null_money.alias(c) for c in _AMOUNTS],
+        F.lit(1).alias("_kind"),
     )
     turnover_events = turnover.where(F.col("on_date").between(as_date(start), as_date(end))).select(
         "account_rk",
@@ -99,35 +101,39 @@ def _account_timeline(
         F.lit(None).cast("string").alias("char_type"),
         F.lit(None).cast("bigint").alias("currency_rk"),
         F.lit(None).cast("string").alias("account_number"),
-        "credit_amount",
-        "credit_amount_rub",
-        "debet_amount",
-        "debet_amount_rub",
-        F.lit(False).alias("_active"),
+        *_AMOUNTS,
+        F.lit(0).alias("_kind"),
     )
     events = version_events.unionByName(turnover_events).repartition("account_rk")
     days = events.select("*", F.explode("_days").alias("on_date")).drop("_days")
-    merged = days.groupBy("account_rk", "on_date").agg(
-        F.max("_active").alias("_active"),
-        F.max_by(F.struct("char_type", "currency_rk", "account_number"), "_from").alias("_v"),
-        to_money(F.sum("credit_amount")).alias("credit_amount"),
-        to_money(F.sum("credit_amount_rub")).alias("credit_amount_rub"),
-        to_money(F.sum("debet_amount")).alias("debet_amount"),
-        to_money(F.sum("debet_amount_rub")).alias("debet_amount_rub"),
+    in_day = Window.partitionBy("account_rk").orderBy("on_date", "_kind", F.desc("_from"))
+    tagged = days.select(
+        "account_rk",
+        "on_date",
+        "_kind",
+        "char_type",
+        "currency_rk",
+        "account_number",
+        F.lag("on_date").over(in_day).alias("_prev_row_day"),
+        F.lag("_kind").over(in_day).alias("_prev_row_kind"),
+        *[F.lag(c).over(in_day).alias(c) for c in _AMOUNTS],
     )
-    return merged.where(F.col("_active")).select(
+    same_day = F.coalesce(F.col("_prev_row_day") == F.col("on_date"), F.lit(False))
+    after_turnover = same_day & (F.col("_prev_row_kind") == 0)
+    first_version = (F.col("_kind") == 1) & (~same_day | after_turnover)
+    return tagged.where(first_version).select(
         "account_rk",
         "on_date",
-        "_v.char_type",
-        "_v.currency_rk",
-        "_v.account_number",
-        "credit_amount",
-        "credit_amount_rub",
-        "debet_amount",
-        "debet_amount_rub",
+        "char_type",
+        "currency_rk",
+        "account_number",
+        *[F.when(after_turnover, F.col(c)).alias(c) for c in _AMOUNTS],
     )
 
 
+_AMOUNTS = ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
+
+
 def balance_chains(
     accounts: DataFrame,
     opening: DataFrame,
