@@ -155,3 +155,20 @@ def test_create_tables_makes_every_declared_table_once(spark, scratch_dir):
         df = wh.read(spec)
         assert df.schema.fieldNames() == spec.schema.fieldNames()
         assert df.count() == 0
+
+
+def test_overflow_raises_keeps_old_rows_and_logs_error(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    good = write_sources(spark, os.path.join(scratch_dir, "good"))
+    backfill(wh, good, START, END, SEED)
+    before = spark_rows(wh.read(DM_ACCOUNT_TURNOVER_F).where(F.col("on_date") == D(2018, 1, 2)))
+    # Made-up postings: two debits of 900 trillion on one account and day
+    # overflow the 15 integer digits of the mart's amounts.
+    huge = fx.money(900000000000000)
+    rows = [(D(2018, 1, 2), 20, 10, fx.money(1), huge), (D(2018, 1, 2), 20, 10, fx.money(1), huge)]
+    bad = write_sources(spark, os.path.join(scratch_dir, "bad"), spark.createDataFrame(rows, fx.postings(spark).schema))
+    with pytest.raises(Exception):
+        store_turnover(wh, bad, D(2018, 1, 2), D(2018, 1, 2))
+    assert spark_rows(wh.read(DM_ACCOUNT_TURNOVER_F).where(F.col("on_date") == D(2018, 1, 2))) == before
+    events = [r.event for r in wh.read(ETL_LOG).where("process = 'fill_account_turnover_f'").orderBy("created_at").collect()]
+    assert events[-2:] == ["START", "ERROR"]
