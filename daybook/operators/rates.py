@@ -35,14 +35,10 @@ def rates_covering(rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         F.explode(clipped_days(F.col("data_actual_date"), F.col("data_actual_end_date"), start, end)).alias("on_date"),
     )
     latest = days.groupBy("currency_rk", "on_date").agg(
-        F.max_by(F.struct("reduced_cource", "data_actual_date"), "data_actual_date").alias("_r")
-    )
-    return latest.select(
-        "on_date",
-        "currency_rk",
-        F.col("_r.reduced_cource").alias("reduced_cource"),
-        F.col("_r.data_actual_date").alias("source_date"),
+        F.max_by("reduced_cource", "data_actual_date").alias("reduced_cource"),
+        F.max("data_actual_date").alias("source_date"),
     )
+    return latest.select("on_date", "currency_rk", "reduced_cource", "source_date")
 
 
 def rates_daily(rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -81,8 +77,7 @@ def rates_for_pairs(pairs: DataFrame, rates: DataFrame) -> DataFrame:
     )
     joined = pairs.join(r, cond, "inner")
     latest = joined.groupBy("currency_rk", "on_date").agg(
-        F.max_by(F.struct("reduced_cource", "_from"), "_from").alias("_r")
-    )
-    return latest.select(
-        "currency_rk", "on_date", F.col("_r.reduced_cource").alias("reduced_cource"), F.col("_r._from").alias("source_date")
+        F.max_by("reduced_cource", "_from").alias("reduced_cource"),
+        F.max("_from").alias("source_date"),
     )
+    return latest.select("currency_rk", "on_date", "reduced_cource", "source_date")

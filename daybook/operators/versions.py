@@ -91,11 +91,13 @@ def attach_account_version(
     )
     joined = facts.join(v, cond, "left")
     others = [c for c in facts.columns if c not in key]
+    # One max_by per field: fixed-width fields keep a fixed-width buffer, so
+    # Spark can aggregate by hash instead of sorting.
     picked = joined.groupBy(*key).agg(
         *[F.first(c).alias(c) for c in others],
-        F.max_by(F.struct(*[f"_v_{f}" for f in fields]), "_from").alias("_v"),
+        *[F.max_by(f"_v_{f}", "_from").alias(f) for f in fields],
     )
-    return picked.select(*facts.columns, *[F.col(f"_v._v_{f}").alias(f) for f in fields])
+    return picked.select(*facts.columns, *fields)
 
 
 def account_version_on(
