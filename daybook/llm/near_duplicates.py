@@ -27,14 +27,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
 from daybook.llm.shared import slices, stored, table
 
-BAND_RATIO = 1.5
 MOST_LEVELS = 6
+PART_ROWS = 200
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += 32
 IN_WORD = np.ones(256, bool)
@@ -100,19 +100,12 @@ def band(number: int, percent: int) -> tuple[int, int, int, np.ndarray]:
     """A band's first size, the next band's, how many empty classes are usual, and the classes' lower ends."""
     first, after = 1, 2
     for _ in range(number):
-        first, after = after, max(after + 1, math.ceil(after * BAND_RATIO))
+        first, after = after, max(after + 1, -(-after * 100 // percent))
     differences = 2 * (after - 1) * (100 - percent) // (100 + percent)
-    spare = 0
-    if differences:
-        smallest = max(1, first * percent // 100)
-        while True:  # more classes leave more of them empty
-            classes = differences + 1 + spare
-            empty = classes * math.exp(-smallest / classes)
-            wanted = math.ceil(empty + 3 * math.sqrt(empty)) if empty > 0.01 else 0
-            if wanted <= spare or spare > 2 * differences:
-                break
-            spare = wanted
-    classes = differences + 1 + spare
+    classes = differences + 1
+    empty = classes * math.exp(-max(1, first * percent // 100) / classes) if differences else 0
+    spare = math.ceil(empty + 2 * math.sqrt(empty)) if empty > 0.1 else 0
+    classes += spare
     lower = np.array([(k << 64) // classes for k in range(classes)], np.uint64)
     return first, after, spare, lower
 
@@ -131,14 +124,33 @@ def class_keys(own: np.ndarray, percent: int) -> np.ndarray:
         salt = some.astype(np.uint64) * np.uint64(FACTOR) + np.uint64(number)
         keys.append(mixed(np.add.reduceat(spread, begin[some]) + salt))
         if len(lower) - len(some) > spare:
-            keys.append(mixed(np.array([number], np.uint64)))
+            # Too many classes are empty to count on another: linked sets also share one of their lowest shingles.
+            keys.append(own[: size - -(-size * percent // 100) + 1])
     return np.concatenate(keys)
 
 
+def first_in_slice(keys: list[np.ndarray], doc_ids: list[int | None]) -> tuple[list[np.ndarray], list[list[int]]]:
+    """Keep each key with the first document that has it, and link the others to that one.
+
+    So a key that a large share of all documents has is shuffled once per slice.
+    """
+    every = np.concatenate(keys)
+    owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    _, first, group = np.unique(every, return_index=True, return_inverse=True)
+    holder = owner[first[group]]
+    near: list[list[int]] = [[] for _ in keys]
+    for row, other in np.unique(np.column_stack([owner, holder])[owner != holder], axis=0).tolist():
+        near[row].append(doc_ids[other])
+    keep = np.zeros(len(every), bool)
+    keep[first] = True
+    ends = np.cumsum([len(k) for k in keys])
+    return [k[keep[end - len(k) : end]] for k, end in zip(keys, ends, strict=True)], near
+
+
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document the size of its shingle set, a 128-bit hash of the set, and its class keys."""
-    columns = "doc_id long, n_shingles long, low long, high long, keys array<long>"
-    names = ["doc_id", "n_shingles", "low", "high", "keys"]
+    """Per document the size of its shingle set, a 128-bit hash of the set, its class keys, and documents that share one."""
+    columns = "doc_id long, n_shingles long, low long, high long, keys array<long>, near array<long>"
+    names = ["doc_id", "n_shingles", "low", "high", "keys", "near"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -148,7 +160,8 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(len(own))
                 low.append(spread.sum(dtype=np.uint64))
                 high.append(np.bitwise_xor.reduce(mixed(spread)) if len(own) else 0)
-                keys.append(class_keys(own, percent).view(np.int64) if len(own) else np.zeros(0, np.int64))
+                keys.append(class_keys(own, percent) if len(own) else own)
+            keys, near = first_in_slice(keys, batch.column("doc_id").to_pylist())
             ends = np.cumsum([0, *map(len, keys)])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -156,7 +169,8 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(low, np.uint64).view(np.int64)),
                     pa.array(np.array(high, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64))),
+                    pa.array(near, pa.list_(pa.int64())),
                 ],
                 names=names,
             )
@@ -177,12 +191,11 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("region", "doc_id", "text").mapInArrow(work, "region long, doc_id long, shingles array<long>")
 
 
-def regions(single: DataFrame) -> DataFrame:
+def regions(signed: DataFrame) -> DataFrame:
     """Documents connected by equal keys; each key links its documents to the smallest of them."""
-    keyed = single.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    edges = keyed.join(shared.select("key", "first"), "key").where("doc_id > first")
-    return components(edges.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    keyed = signed.select("doc_id", F.explode("keys").alias("key"))
+    first = keyed.select(F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("key")).alias("b"))
+    return components(first.union(signed.select("doc_id", F.explode("near"))))
 
 
 def similar(percent: int) -> tuple[F.Column, F.Column]:
@@ -216,14 +229,25 @@ def links_in_regions(members: DataFrame, percent: int) -> DataFrame:
             return found
         if before and waiting > 0.7 * before:
             break
-    left = members.where("open").select("region", F.col("doc_id").alias("b"), F.col("shingles").alias("other"), F.col("distance").alias("far"))
+    # A large region is compared in parts, each with all the open documents.
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    parts = members.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
+    members = members.join(parts, "region")
+    left = members.where("open").select(
+        "region",
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.col("doc_id").alias("b"),
+        F.col("shingles").alias("other"),
+        F.col("distance").alias("far"),
+    )
+    members = members.withColumn("part", part)
     in_reach = (
         (F.col("doc_id") != F.col("b"))
         & (~F.col("open") | (F.col("doc_id") < F.col("b")))
         & (F.abs(F.col("distance") - F.col("far")) <= reach)
         & (F.least(F.size("shingles"), F.size("other")) * 100 >= F.greatest(F.size("shingles"), F.size("other")) * percent)
     )
-    return found.union(members.join(left, "region").where(in_reach).where(linked).select(F.col("doc_id").alias("a"), "b"))
+    return found.union(members.join(left, ["region", "part"]).where(in_reach).where(linked).select(F.col("doc_id").alias("a"), "b"))
 
 
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -240,8 +264,8 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     equal = ["n_shingles", "low", "high"]
     first = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     first = stored(first, "near-first")
-    single = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    region = regions(single).select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
+    region = regions(signed).select(F.col("node").alias("first"), F.col("component").alias("region"))
+    region = stored(first.join(region, "first").select(F.col("first").alias("doc_id"), "region"), "near-regions")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(region, "doc_id")
     found = links_in_regions(stored(with_sets(texts.dropDuplicates(["doc_id"]), words), "near-sets"), percent)
     joined = components(found).select(F.col("node").alias("first"), "component")
