@@ -15,8 +15,11 @@ from pyspark.sql import types as T
 
 from daybook.llm.shared import ascii_lower, scratch, stored, table
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB on disk; many small stores must not each reserve space ahead.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -55,8 +58,9 @@ def update_state(stream: DataFrame, state_folder: str, digest_bits: int = 256) -
     def append(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state_folder}/changed/batch={batch}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             held.writeStream.outputMode("update")
@@ -67,7 +71,8 @@ def update_state(stream: DataFrame, state_folder: str, digest_bits: int = 256) -
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def holders(spark: SparkSession, state_folder: str) -> DataFrame:
