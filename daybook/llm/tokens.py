@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 500_000
+MEMO_WORDS = 400_000
 END_MARKS = ".,;:!?"
 BLANK = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
 LOOSE_BLANK = rf"{BLANK} | {BLANK}|^ | $"
@@ -39,6 +39,7 @@ class WordTokenizer:
         self.lead = "" if suffix else " "
         self.by_word = '"ByteLevel"' in kind and '"add_prefix_space": true' not in kind and bool(self.marks)
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _one(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,10 +65,13 @@ class WordTokenizer:
     def _ids_of(self, words: list[str]) -> list[bytes]:
         memo = self.memo
         new = [w for w in words if w not in memo]
+        if new and len(memo) > MEMO_WORDS:  # words that were used since the last time stay at hand
+            self.older, self.memo = memo, {}
+            memo, new = self.memo, words
+        if new and self.older:
+            memo.update((w, self.older[w]) for w in new if w in self.older)
+            new = [w for w in new if w not in memo]
         if new:
-            if len(memo) + len(new) > MEMO_WORDS:
-                memo.clear()
-                new = words
             # A run of end marks after a letter is a pre-token of its own.
             ends = {w: c for w in new if (c := w.rstrip(END_MARKS)) != w and c[-1:].isalpha()}
             parts = {w for w in new if w not in ends} | set(ends.values()) | {w[len(c) :] for w, c in ends.items()}
