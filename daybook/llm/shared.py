@@ -10,6 +10,8 @@ import pyarrow.fs as fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.sources.warehouse import shared_scratch_root
+
 ROWS_PER_SLICE = 1000
 
 
@@ -19,15 +21,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def scratch(spark: SparkSession, name: str) -> str:
-    """A new folder name below the folder that the cluster shares for checkpoints.
-
-    The session names that folder in ``spark.checkpoint.dir``; without it the
-    job stops here instead of writing to one machine's disk.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """A new folder name below the folder that the cluster shares for checkpoints."""
+    return f"{shared_scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
