@@ -39,8 +39,8 @@ def usable(start: Column, end: Column, open_ended: bool = True) -> Column:
 
 
 def overlaps(start: Column, end: Column, lo: dt.date | Column, hi: dt.date | Column, open_ended: bool = True) -> Column:
-    """The interval [start, end] shares at least one day with [lo, hi]."""
-    return (start <= as_date(hi)) & (as_date(lo) <= interval_end(end, open_ended))
+    """The interval [start, end] shares at least one day with [lo, hi]; never when lo is after hi."""
+    return (start <= as_date(hi)) & (as_date(lo) <= interval_end(end, open_ended)) & (as_date(lo) <= as_date(hi))
 
 
 def clipped_days(start: Column, end: Column, lo: dt.date, hi: dt.date, open_ended: bool = True) -> Column:

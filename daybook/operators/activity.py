@@ -72,30 +72,16 @@ def top_counterparty_pairs(postings: DataFrame, start: dt.date, end: dt.date, to
     )
 
 
-def approx_active_accounts(
-    postings: DataFrame, start: dt.date, end: dt.date, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Distinct accounts with a leg on each day: a HyperLogLog estimate, exact for small days.
+def approx_active_accounts(postings: DataFrame, start: dt.date, end: dt.date, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct accounts with a leg on each day.
 
-    One sketch per day keeps the shuffle at a few kilobytes per day whatever
-    the volume; its relative error is ``rsd``. A sketch can still miss by one
-    on a day with a handful of accounts, which is a large relative error, so
-    days estimated below ``exact_below`` are counted exactly from their legs.
+    One sketch of 2^``sketch_bits`` registers per day keeps the shuffle at a
+    few kilobytes per day and task whatever the volume; with 14 bits the
+    relative error is about 1 %, and small days come out exact.
     """
-    legs = posting_legs(scan_dates(postings, "oper_date", start, end)).select("on_date", "account_rk")
-    estimate = legs.groupBy("on_date").agg(F.approx_count_distinct("account_rk", rsd).alias("_est"))
-    # At most one row per day of the range, so broadcasting it is bounded.
-    small_days = F.broadcast(estimate.where(F.col("_est") < exact_below).select("on_date"))
-    exact = (
-        legs.join(small_days, "on_date", "left_semi")
-        .select("on_date", "account_rk")
-        .distinct()
-        .groupBy("on_date")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimate.join(exact, "on_date", "left").select(
-        "on_date", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_accounts")
-    )
+    legs = posting_legs(scan_dates(postings, "oper_date", start, end))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("account_rk", sketch_bits))
+    return legs.groupBy("on_date").agg(estimate.cast("double").alias("approx_accounts"))
 
 
 def approx_amount_quantiles(
@@ -128,8 +114,9 @@ def approx_hot_accounts(postings: DataFrame, start: dt.date, end: dt.date, share
 def audit_sample(postings: DataFrame, start: dt.date, end: dt.date, per_month: int, seed: int) -> DataFrame:
     """Exactly min(per_month, n) postings per month, uniformly without replacement.
 
-    Every row draws a random key right after the scan (reproducible for the
-    same input and seed); the sample is the ``per_month`` smallest keys of
+    Every row's key is a hash of the seed and its place in its file, so the
+    same files and seed give the same sample however the scan is split;
+    ``postings`` must be read from files. The sample is the ``per_month`` smallest keys of
     each month. A per-month threshold on the key, set from the month's size,
     cuts the candidates to a few times ``per_month`` before ranking, and is
     widened for any month that falls short, so the result is exact.
@@ -141,7 +128,7 @@ def audit_sample(postings: DataFrame, start: dt.date, end: dt.date, per_month: i
         "debet_account_rk",
         "credit_amount",
         "debet_amount",
-        F.rand(seed).alias("_key"),
+        (F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53)) / F.lit(1 << 53)).alias("_key"),
     )
     sizes = {r.month_start: r["count"] for r in rows.groupBy("month_start").count().collect()}
     slack = 4.0

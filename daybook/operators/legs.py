@@ -22,20 +22,19 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     postings give repeated legs.
     """
     credit = F.struct(
-        F.col("oper_date").alias("on_date"),
         F.col("credit_account_rk").alias("account_rk"),
         F.lit("C").alias("side"),
         to_money(F.col("credit_amount")).alias("credit_amount"),
         zero_money().alias("debet_amount"),
     )
     debit = F.struct(
-        F.col("oper_date").alias("on_date"),
         F.col("debet_account_rk").alias("account_rk"),
         F.lit("D").alias("side"),
         zero_money().alias("credit_amount"),
         to_money(F.col("debet_amount")).alias("debet_amount"),
     )
-    return postings.select(F.inline(F.array(credit, debit)))
+    # The date stays outside the legs, so that a filter on it reaches the scan.
+    return postings.select(F.col("oper_date").alias("on_date"), F.inline(F.array(credit, debit)))
 
 
 def leg_totals(legs: DataFrame) -> DataFrame:

@@ -109,6 +109,7 @@ from daybook.plans.jobs import (
     resume_backfill,
     run_days,
     store_balances,
+    store_report,
     store_seed,
     store_turnover,
 )
@@ -534,7 +535,7 @@ def turnover_forecast_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily rouble turnover per currency forecast for the month after the year."""
     src = _src(spark, source_dir)
     typed = attach_account_version(year_turnover(src), src.accounts, fields=("currency_rk",))
-    return turnover_forecast(typed, YEAR_END, horizon_days=31, history_weeks=12)
+    return turnover_forecast(typed, YEAR_END, horizon_days=31, history_weeks=52)
 
 
 # ------------------------------------------------------------- balance views
@@ -676,8 +677,7 @@ def f101_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     jan = (YEAR_START, YEAR_START.replace(day=31))
     report = f101_periods(balances, turnover, src.accounts, src.ledger, [jan], HOME_CURRENCY_CODES)
     warehouse = Warehouse.fresh(spark, "f101")
-    warehouse.replace_dates(report, DM_F101_ROUND_F, jan[0], jan[0])
-    return warehouse.read(DM_F101_ROUND_F).where(F.col("from_date") == F.lit(jan[0]))
+    return store_report(warehouse, report, DM_F101_ROUND_F, *jan)
 
 
 def f101_monthly_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -695,8 +695,7 @@ def verify_copy_query(spark: SparkSession, source_dir: str) -> DataFrame:
     export_report(original, export_path)
     imported = import_report(spark, export_path, DM_F101_ROUND_F_V2.schema)
     lo = YEAR_START
-    warehouse.replace_dates(imported, DM_F101_ROUND_F_V2, lo, lo)
-    copy = warehouse.read(DM_F101_ROUND_F_V2).where(F.col("from_date") == F.lit(lo))
+    copy = store_report(warehouse, imported, DM_F101_ROUND_F_V2, lo, lo.replace(day=31))
     return verify_copy(original, copy)
 
 

@@ -50,6 +50,9 @@ def ingest_table(warehouse: Warehouse, src: SourceTables, spec: TableSpec) -> tu
             .partitionBy("table_name")
             .parquet(warehouse.extra_path("ds", "quarantine"))
         )
+        if not int(stats["bad"]):  # a clean load leaves no rows of an earlier one
+            none = quarantined.drop("table_name").limit(0)
+            none.write.mode("overwrite").parquet(f"{warehouse.extra_path('ds', 'quarantine')}/table_name={spec.name}")
     except Exception as exc:
         run.error(str(exc))
         raise

@@ -15,14 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.temporal import day_range
+from daybook.functions.temporal import as_date, day_range
 from daybook.operators.balances import balance_range, seed_balances
 from daybook.operators.checks import check_interval_overlap, union_all
 from daybook.operators.turnover import turnover_range
 from daybook.plans.audit_log import AuditedRun
 from daybook.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, ETL_LOG, TableSpec
 from daybook.sources.tables import SourceTables
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 TURNOVER_PROCESS = "fill_account_turnover_f"
 BALANCE_PROCESS = "fill_account_balance_f"
@@ -254,3 +254,17 @@ def mart_row_counts(warehouse: Warehouse, first: dt.date, last: dt.date) -> Data
     balances = warehouse.row_counts(DM_ACCOUNT_BALANCE_F, first, last)
     rows = [(d, turnover.get(d, 0), balances.get(d, 0)) for d in day_range(first, last)]
     return warehouse.spark.createDataFrame(rows, "on_date date, turnover_rows bigint, balance_rows bigint")
+
+
+def store_report(warehouse: Warehouse, report: DataFrame, spec: TableSpec, start: dt.date, end: dt.date) -> DataFrame:
+    """Store a period report and return its stored rows.
+
+    Only rows of exactly this period are replaced. The table is partitioned
+    by the period's first day, so reports of other periods that begin on the
+    same day are written along with it.
+    """
+    ensure_checkpoint_dir(warehouse.spark)
+    first_day = F.col("from_date") == as_date(start)
+    others = warehouse.read(spec).where(first_day & (F.col("to_date") != as_date(end))).checkpoint()
+    warehouse.replace_dates(report.unionByName(others), spec, start, start)
+    return warehouse.read(spec).where(first_day & (F.col("to_date") == as_date(end)))

@@ -85,16 +85,16 @@ bal(on_date, account_rk, balance_out, balance_out_rub, balance_in, balance_in_ru
     SELECT DATE '2017-12-31', NULL, NULL, NULL, NULL, NULL, FALSE
     UNION ALL
     SELECT s.on_date, s.account_rk,
-           CAST(CASE
-                WHEN s.account_rk IS NULL THEN NULL
-                WHEN s.char_type = chr(1040) THEN COALESCE(p.balance_out, 0) + COALESCE(s.debet_amount, 0) - COALESCE(s.credit_amount, 0)
-                WHEN s.char_type = chr(1055) THEN COALESCE(p.balance_out, 0) - COALESCE(s.debet_amount, 0) + COALESCE(s.credit_amount, 0)
-           END AS DECIMAL(23,8)),
-           CAST(CASE
-                WHEN s.account_rk IS NULL THEN NULL
-                WHEN s.char_type = chr(1040) THEN COALESCE(p.balance_out_rub, 0) + COALESCE(s.debet_amount_rub, 0) - COALESCE(s.credit_amount_rub, 0)
-                WHEN s.char_type = chr(1055) THEN COALESCE(p.balance_out_rub, 0) - COALESCE(s.debet_amount_rub, 0) + COALESCE(s.credit_amount_rub, 0)
-           END AS DECIMAL(23,8)),
+           -- Debits raise an asset and lower a liability; other types have no balance.
+           CAST(COALESCE(p.balance_out, 0)
+                + (COALESCE(s.debet_amount, 0) - COALESCE(s.credit_amount, 0))
+                * CASE WHEN s.account_rk IS NOT NULL THEN CASE s.char_type WHEN chr(1040) THEN 1 WHEN chr(1055) THEN -1 END END
+                AS DECIMAL(23,8)),
+           -- Debits raise an asset and lower a liability; other types have no balance.
+           CAST(COALESCE(p.balance_out_rub, 0)
+                + (COALESCE(s.debet_amount_rub, 0) - COALESCE(s.credit_amount_rub, 0))
+                * CASE WHEN s.account_rk IS NOT NULL THEN CASE s.char_type WHEN chr(1040) THEN 1 WHEN chr(1055) THEN -1 END END
+                AS DECIMAL(23,8)),
            p.balance_out, p.balance_out_rub, p.account_rk IS NULL
       FROM bal p JOIN step s
         ON s.on_date = p.on_date + 1 AND s.prev_key = COALESCE(p.account_rk, -1)

@@ -42,7 +42,6 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     primary_key: tuple[str, ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
-    fixed_width: tuple[str, ...] = ()
     date_column: str | None = None
 
     @property
@@ -161,7 +160,6 @@ MD_LEDGER_ACCOUNT_S = TableSpec(
         "ledger_account_name": 153,
         "characteristic": 1,
     },
-    fixed_width=("chapter", "characteristic"),
 )
 
 DM_ACCOUNT_TURNOVER_F = TableSpec(
@@ -210,7 +208,6 @@ DM_F101_ROUND_F = TableSpec(
     "dm_f101_round_f",
     _F101_SCHEMA,
     max_lengths={"chapter": 1, "ledger_account": 5, "characteristic": 1},
-    fixed_width=("chapter", "ledger_account", "characteristic"),
     date_column="from_date",
 )
 
@@ -220,7 +217,6 @@ DM_F101_ROUND_F_V2 = TableSpec(
     "dm_f101_round_f_v2",
     _F101_SCHEMA,
     max_lengths=DM_F101_ROUND_F.max_lengths,
-    fixed_width=DM_F101_ROUND_F.fixed_width,
     date_column="from_date",
 )
 

@@ -36,7 +36,7 @@ class SourceTables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), ALL_TABLES[name])
 
-    def stream(self, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+    def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """Read a table as a stream of its files, oldest first.
 
         A table stored as one file is read through its folder with a file-name

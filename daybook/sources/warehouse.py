@@ -25,11 +25,13 @@ from daybook.schemas import ALL_TABLES, TableSpec
 def shared_scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Falls back to a folder under the SQL warehouse directory, which is shared
-    storage on a cluster, when the session names no checkpoint folder.
+    A session on one machine that names none gets a folder under its SQL
+    warehouse directory; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/daybook-checkpoints"
     return root.rstrip("/")
 
@@ -78,10 +80,8 @@ class Warehouse:
     # ---------------------------------------------------------------- tables
 
     def create_tables(self) -> None:
-        """Create every declared mart and log table that does not exist yet, empty."""
+        """Create every declared source, mart and log table that does not exist yet, empty."""
         for spec in ALL_TABLES.values():
-            if spec.layer == "ds":
-                continue
             path = self.path(spec)
             if self.exists(path):
                 continue

@@ -149,8 +149,6 @@ def test_create_tables_makes_every_declared_table_once(spark, scratch_dir):
     wh.create_tables()
     wh.create_tables()
     for spec in ALL_TABLES.values():
-        if spec.layer == "ds":
-            continue
         assert wh.exists(wh.path(spec))
         df = wh.read(spec)
         assert df.schema.fieldNames() == spec.schema.fieldNames()
