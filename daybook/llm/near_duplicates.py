@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from daybook.llm.components import components
 from daybook.llm.shared import slices, stored, table
 
-MOST_LEVELS = 6
+MOST_LEVELS = 3
 PART_ROWS = 200
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += 32
@@ -232,13 +232,17 @@ def links_in_regions(members: DataFrame, percent: int) -> DataFrame:
     # A large region is compared in parts, each with all the open documents.
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     parts = members.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    members = members.join(parts, "region")
+    # Linked sets share one of their lowest shingles, which most other pairs do not.
+    size = F.size("shingles")
+    lowest = F.slice("shingles", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+    members = members.join(parts, "region").withColumn("lowest", lowest)
     left = members.where("open").select(
         "region",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.col("doc_id").alias("b"),
         F.col("shingles").alias("other"),
         F.col("distance").alias("far"),
+        F.col("lowest").alias("other_lowest"),
     )
     members = members.withColumn("part", part)
     in_reach = (
@@ -246,6 +250,7 @@ def links_in_regions(members: DataFrame, percent: int) -> DataFrame:
         & (~F.col("open") | (F.col("doc_id") < F.col("b")))
         & (F.abs(F.col("distance") - F.col("far")) <= reach)
         & (F.least(F.size("shingles"), F.size("other")) * 100 >= F.greatest(F.size("shingles"), F.size("other")) * percent)
+        & F.arrays_overlap("lowest", "other_lowest")
     )
     return found.union(members.join(left, ["region", "part"]).where(in_reach).where(linked).select(F.col("doc_id").alias("a"), "b"))
 
