@@ -32,7 +32,7 @@ def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, the document with the smallest id stays."""
-    copies = near_duplicate_components(docs, words=5, percent=90).where("component_id <> doc_id").select("doc_id")
+    copies = near_duplicate_components(docs, words=5, percent=80).where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -2,39 +2,40 @@
 
 The distance of two documents is one minus the Jaccard similarity of their
 word shingles. Documents that share no shingle are all at distance 1, so a
-pivot tells nothing about most of them. The join therefore first forms
-regions that no link can leave, and then works with pivots inside each:
-
-1. Equal sets collapse to one document.
-2. Sets are put in bands by size; one near the upper end of a band is copied
-   to the next, where larger partners lie. The hash range of a band is cut
-   into more classes than two linked sets can have differences, so that
-   linked sets agree in a class with shingles in it. Documents connected by
-   equal classes form a region.
-3. In each region all documents are measured against a pivot. Those within
-   the threshold are linked to it. The others go on with another pivot, and
-   with them only linked documents that the triangle inequality leaves within
-   reach. Once pivots stop paying off, what remains is compared directly
-   under the same windows.
+pivot tells nothing about most of them. The join therefore starts from regions
+of documents that share a selective shingle:
+
+1. Equal sets collapse to one point.
+2. Each set offers its lowest shingle hashes as keys, half as many again as
+   two linked sets can differ in. Linked sets then share a known number of
+   keys. A point with fewer shared keys is linked with nothing; the others
+   may leave out as many of their most frequent keys, less one, and still meet
+   every partner. For the points left, the same is done with their whole sets as
+   keys. The points that keep a key then form its region.
+3. In each region all points are measured against a pivot. Those within the
+   threshold are linked to it. By the triangle inequality two linked points lie
+   in the same or in neighbouring rings around the pivot, so each ring, with
+   a copy of the ring below, is a region of the next level. Regions whose points
+   are connected already are done. What the last level leaves is compared directly, first by size
+   and by parity bits: sets differ in at least as many shingles as bits.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
 from daybook.llm.shared import slices, stored, table
 
-MOST_LEVELS = 3
-PART_ROWS = 200
+LEVELS = 2
+BIT_WORDS = 8
 LOWER = np.arange(256, dtype=np.uint64)
 LOWER[65:91] += 32
 IN_WORD = np.ones(256, bool)
@@ -95,82 +96,50 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-@lru_cache(maxsize=1000)
-def band(number: int, percent: int) -> tuple[int, int, int, np.ndarray]:
-    """A band's first size, the next band's, how many empty classes are usual, and the classes' lower ends."""
-    first, after = 1, 2
-    for _ in range(number):
-        first, after = after, max(after + 1, -(-after * 100 // percent))
-    differences = 2 * (after - 1) * (100 - percent) // (100 + percent)
-    classes = differences + 1
-    empty = classes * math.exp(-max(1, first * percent // 100) / classes) if differences else 0
-    spare = math.ceil(empty + 2 * math.sqrt(empty)) if empty > 0.1 else 0
-    classes += spare
-    lower = np.array([(k << 64) // classes for k in range(classes)], np.uint64)
-    return first, after, spare, lower
-
-
-def class_keys(own: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two linked sets share one."""
-    size, number = len(own), 0
-    while band(number, percent)[1] <= size:
-        number += 1
-    numbers = [number] + [number + 1] * (size * 100 // percent >= band(number, percent)[1])
-    keys, spread = [], mixed(own + np.uint64(1))
-    for number in numbers:
-        _, _, spare, lower = band(number, percent)
-        begin = np.searchsorted(own, lower)
-        some = np.flatnonzero(np.diff(np.r_[begin, size]))
-        salt = some.astype(np.uint64) * np.uint64(FACTOR) + np.uint64(number)
-        keys.append(mixed(np.add.reduceat(spread, begin[some]) + salt))
-        if len(lower) - len(some) > spare:
-            # Too many classes are empty to count on another: linked sets also share one of their lowest shingles.
-            keys.append(own[: size - -(-size * percent // 100) + 1])
-    return np.concatenate(keys)
-
-
-def first_in_slice(keys: list[np.ndarray], doc_ids: list[int | None]) -> tuple[list[np.ndarray], list[list[int]]]:
-    """Keep each key with the first document that has it, and link the others to that one.
-
-    So a key that a large share of all documents has is shuffled once per slice.
-    """
-    every = np.concatenate(keys)
-    owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    _, first, group = np.unique(every, return_index=True, return_inverse=True)
-    holder = owner[first[group]]
-    near: list[list[int]] = [[] for _ in keys]
-    for row, other in np.unique(np.column_stack([owner, holder])[owner != holder], axis=0).tolist():
-        near[row].append(doc_ids[other])
-    keep = np.zeros(len(every), bool)
-    keep[first] = True
-    ends = np.cumsum([len(k) for k in keys])
-    return [k[keep[end - len(k) : end]] for k, end in zip(keys, ends, strict=True)], near
+def prefix(size, percent: int):
+    """How many keys a set of this size offers."""
+    spare = size - -(-size * percent // 100)
+    return np.minimum(size, spare * 3 // 2 + 1)
+
+
+@lru_cache(maxsize=100_000)
+def shared_keys(size: int, percent: int) -> int:
+    """How many keys a set of this size shares at least with any linked set."""
+    other = np.arange(-(-size * percent // 100), size * 100 // percent + 1)
+    common = -(-(size + other) * percent // (100 + percent))
+    return int((np.minimum(prefix(size, percent) - size, prefix(other, percent) - other) + common).min())
+
+
+def set_hash(own: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell sets apart."""
+    spread = mixed(own ^ np.uint64(FACTOR))
+    return spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(spread)) if len(own) else np.uint64(0)
 
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document the size of its shingle set, a 128-bit hash of the set, its class keys, and documents that share one."""
-    columns = "doc_id long, n_shingles long, low long, high long, keys array<long>, near array<long>"
-    names = ["doc_id", "n_shingles", "low", "high", "keys", "near"]
+    """Per document the size of its shingle set, a 128-bit hash of the set, its keys, and how many of them a linked set shares."""
+    columns = "doc_id long, n_shingles long, low long, high long, keys array<long>, needed int"
+    names = ["doc_id", "n_shingles", "low", "high", "keys", "needed"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, low, high, keys = [], [], [], []
+            sizes, hashes, keys = [], [], []
             for own in shingle_sets(batch.column("text"), words):
-                spread = mixed(own ^ np.uint64(FACTOR))
                 sizes.append(len(own))
-                low.append(spread.sum(dtype=np.uint64))
-                high.append(np.bitwise_xor.reduce(mixed(spread)) if len(own) else 0)
-                keys.append(class_keys(own, percent) if len(own) else own)
-            keys, near = first_in_slice(keys, batch.column("doc_id").to_pylist())
+                hashes.append(set_hash(own))
+                keys.append(own[: prefix(len(own), percent)])
+            low, high = np.array(hashes, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             ends = np.cumsum([0, *map(len, keys)])
+            needed = [shared_keys(size, percent) if size else 0 for size in sizes]
+            flat = pa.array(np.concatenate(keys).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
-                    pa.array(np.array(low, np.uint64).view(np.int64)),
-                    pa.array(np.array(high, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64))),
-                    pa.array(near, pa.list_(pa.int64())),
+                    pa.array(low),
+                    pa.array(high),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
+                    pa.array(needed, pa.int32()),
                 ],
                 names=names,
             )
@@ -178,81 +147,90 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, columns)
 
 
+def parity(own: np.ndarray) -> np.ndarray:
+    """For each of 512 hash classes, whether the set has an odd number of shingles in it."""
+    counts = np.bincount((mixed(own) >> np.uint64(55)).astype(np.int64), minlength=64 * BIT_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def with_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``region`` and ``doc_id`` with the shingle set of ``text``."""
+    """The shingle set of each ``text``, its parity bits, and the low half of its hash as ``point``."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [own.view(np.int64) for own in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("region"), batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["region", "doc_id", "shingles"]
-            )
-
-    return docs.select("region", "doc_id", "text").mapInArrow(work, "region long, doc_id long, shingles array<long>")
-
-
-def regions(signed: DataFrame) -> DataFrame:
-    """Documents connected by equal keys; each key links its documents to the smallest of them."""
-    keyed = signed.select("doc_id", F.explode("keys").alias("key"))
-    first = keyed.select(F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("key")).alias("b"))
-    return components(first.union(signed.select("doc_id", F.explode("near"))))
-
-
-def similar(percent: int) -> tuple[F.Column, F.Column]:
-    """Whether the sets ``shingles`` and ``other`` are linked, and their distance."""
-    common = F.size(F.array_intersect("shingles", "other"))
-    union = F.size("shingles") + F.size("other") - common
-    return common * 100 >= union * percent, 1 - common / union
-
-
-def links_in_regions(members: DataFrame, percent: int) -> DataFrame:
-    """All links between components of the regions' documents: enough to connect every linked pair."""
-    reach = 1 - percent / 100 + 1e-9
-    linked, distance = similar(percent)
-    members = members.withColumns({"open": F.lit(True), "distance": F.lit(0.0)})
-    found, waiting = None, None
-    for _ in range(MOST_LEVELS):
-        pivot = members.where("open").groupBy("region").agg(F.min_by(F.struct("doc_id", "shingles"), F.xxhash64("doc_id")).alias("pivot"))
-        measured = members.drop("distance").join(pivot, "region").withColumn("other", F.col("pivot.shingles"))
-        measured = measured.where("doc_id <> pivot.doc_id").select(
-            "region", "doc_id", "shingles", "open", F.col("pivot.doc_id").alias("pivot"), linked.alias("linked"), distance.alias("distance")
-        )
-        measured = stored(measured, "near-measured")
-        own = measured.where("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+            sets = list(shingle_sets(batch.column("text"), words))
+            points = np.array([set_hash(own)[0] for own in sets], np.uint64).view(np.int64)
+            shingles = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+            bits = pa.array([parity(own) for own in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(points), shingles, bits], names=["point", "shingles", "bits"])
+
+    return docs.select("text").mapInArrow(work, "point long, shingles array<long>, bits array<long>")
+
+
+def key_regions(points: DataFrame) -> DataFrame:
+    """``region`` and ``point``: the points that meet in a key which neither can do without."""
+    keyed = points.select("point", "needed", F.explode("keys").alias("key"))
+    often = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("points")).where("points > 1")
+    shared = keyed.join(often, "key").groupBy("point", "needed").agg(F.sort_array(F.collect_list(F.struct("points", "key"))).alias("keys"))
+    rarest = F.slice("keys", F.lit(1), F.size("keys") - F.col("needed") + 1)
+    return shared.where(F.size("keys") >= F.col("needed")).select(F.explode(rarest).alias("kept"), "point").select(F.col("kept.key").alias("region"), "point")
+
+
+def open_regions(members: DataFrame) -> DataFrame:
+    """Regions that hold points of several components, each set of points once."""
+    found = members.groupBy("region").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.sum(F.shiftright(F.xxhash64("point"), 24)).alias("first_sum"),
+        F.sum(F.shiftright(F.xxhash64("point", F.lit(1)), 24)).alias("second_sum"),
+        F.min("component").alias("least"),
+        F.max("component").alias("greatest"),
+        F.max("own").alias("own"),
+    )
+    found = found.where("least <> greatest and own").groupBy("size", "first_sum", "second_sum").agg(F.min("region").alias("region"))
+    return members.join(found.select("region"), "region", "left_semi")
+
+
+def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of ``point`` and ``other`` with the sizes of their sets and of the intersection."""
+    second = sets.select(F.col("point").alias("other"), F.col("shingles").alias("other_shingles"))
+    common = F.size(F.array_intersect("shingles", "other_shingles"))
+    sizes = F.size("shingles") + F.size("other_shingles")
+    return pairs.join(sets.select("point", "shingles"), "point").join(second, "other").select("point", "other", common.alias("common"), sizes.alias("sizes"))
+
+
+def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all points which the links inside the regions connect."""
+    linked = F.col("common") * 100 >= (F.col("sizes") - F.col("common")) * percent
+    link = [F.col("point").alias("a"), F.col("other").alias("b")]
+    width = 1 - percent / 100 + 1e-9
+    ring = F.floor((1 - F.col("common") / (F.col("sizes") - F.col("common"))) / width)
+    members, found = members.withColumns({"component": F.col("point"), "own": F.lit(True)}), None
+    members = stored(open_regions(members), "near-regions")
+    for _ in range(LEVELS):
+        pivots = members.groupBy("region").agg(F.min("point").alias("other"))
+        around = members.join(pivots, "region").where("point <> other").select("region", "point", "other")
+        distances = stored(measured(around.select("point", "other").distinct(), sets), "near-distances")
+        own = distances.where(linked).select(*link)
         found = own if found is None else found.union(own)
-        measured = measured.withColumn("open", F.col("open") & ~F.col("linked"))
-        nearest = measured.where("open").groupBy("region").agg(F.min("distance").alias("nearest"))
-        members = measured.join(nearest, "region").where(F.col("open") | (F.col("distance") >= F.col("nearest") - reach))
-        members = members.select("region", "doc_id", "shingles", "open", "distance")
-        before, waiting = waiting, members.where("open").count()
-        if not waiting:
+        component = components(found).withColumnRenamed("node", "point")
+        rings = around.join(distances.select("point", "other", ring.alias("ring")), ["point", "other"])
+        rings = rings.select("region", "point", "ring", F.explode(F.array("ring", F.col("ring") + 1)).alias("to"))
+        members = rings.select(F.xxhash64("region", "to").alias("region"), "point", (F.col("to") == F.col("ring")).alias("own"))
+        members = members.join(component, "point", "left")
+        members = stored(open_regions(members.withColumn("component", F.coalesce("component", "point"))), "near-regions")
+        if members.isEmpty():
             return found
-        if before and waiting > 0.7 * before:
-            break
-    # A large region is compared in parts, each with all the open documents.
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    parts = members.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
-    # Linked sets share one of their lowest shingles, which most other pairs do not.
-    size = F.size("shingles")
-    lowest = F.slice("shingles", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    members = members.join(parts, "region").withColumn("lowest", lowest)
-    left = members.where("open").select(
-        "region",
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        F.col("doc_id").alias("b"),
-        F.col("shingles").alias("other"),
-        F.col("distance").alias("far"),
-        F.col("lowest").alias("other_lowest"),
-    )
-    members = members.withColumn("part", part)
+    members = members.join(sets.select("point", "bits", F.size("shingles").alias("size")), "point").select("region", "point", "component", "bits", "size")
+    right = members.toDF("region", "other", "other_component", "other_bits", "other_size")
+    differences = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(BIT_WORDS))
     in_reach = (
-        (F.col("doc_id") != F.col("b"))
-        & (~F.col("open") | (F.col("doc_id") < F.col("b")))
-        & (F.abs(F.col("distance") - F.col("far")) <= reach)
-        & (F.least(F.size("shingles"), F.size("other")) * 100 >= F.greatest(F.size("shingles"), F.size("other")) * percent)
-        & F.arrays_overlap("lowest", "other_lowest")
+        (F.col("point") < F.col("other"))
+        & (F.col("component") != F.col("other_component"))
+        & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+        & (differences * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent))
     )
-    return found.union(members.join(left, ["region", "part"]).where(in_reach).where(linked).select(F.col("doc_id").alias("a"), "b"))
+    rest = stored(members.join(right, "region").where(in_reach).select("point", "other").distinct(), "near-rest")
+    return found.union(measured(rest, sets).where(linked).select(*link))
 
 
 def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -260,24 +238,28 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
 
     Words are separated by ASCII white space and compared with A-Z in lower
     case. Documents link when their sets of ``words``-word shingles have a
-    Jaccard similarity of at least ``percent`` (67 to 99) hundredths. A
+    Jaccard similarity of at least ``percent`` (50 to 99) hundredths. A
     shorter text is one shingle; null and empty texts have none and link with
-    nothing. Repeated rows keep their number and share a component; an empty
-    table gives no rows.
+    nothing. Repeated rows keep their number and share a component; a null
+    ``doc_id`` never names a component of others; an empty table gives no rows.
     """
     signed = stored(signatures(docs, words, percent), "near-signatures")
     equal = ["n_shingles", "low", "high"]
-    first = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    first = stored(first, "near-first")
-    region = regions(signed).select(F.col("node").alias("first"), F.col("component").alias("region"))
-    region = stored(first.join(region, "first").select(F.col("first").alias("doc_id"), "region"), "near-regions")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(region, "doc_id")
-    found = links_in_regions(stored(with_sets(texts.dropDuplicates(["doc_id"]), words), "near-sets"), percent)
-    joined = components(found).select(F.col("node").alias("first"), "component")
-    named = first.join(joined, "first", "left").select(*equal, F.coalesce("component", "first").alias("component"))
-    return signed.join(named, equal, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    some = signed.where("n_shingles > 0")
+    first = stored(some.groupBy(*equal).agg(F.min("doc_id").alias("first")), "near-first")
+    points = some.join(first.withColumnRenamed("first", "doc_id"), [*equal, "doc_id"]).withColumnRenamed("low", "point")
+    wanted = key_regions(points).select(F.col("point").alias("low")).distinct()
+    wanted = first.join(wanted, "low").select(F.col("first").alias("doc_id"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    sets = stored(with_sets(texts, words).dropDuplicates(["point"]), "near-sets")
+    needed = F.ceil(F.size("shingles") * percent / 100).cast("int")
+    members = key_regions(sets.select("point", F.col("shingles").alias("keys"), needed.alias("needed")))
+    component = stored(components(links(members, sets, percent)).withColumnRenamed("node", "low"), "near-components")
+    joined = first.join(component, "low")
+    least = joined.groupBy("component").agg(F.min("first").alias("least"))
+    named = first.join(joined.join(least, "component").select(*equal, "least"), equal, "left")
+    named = named.select(*equal, F.coalesce("least", "first").alias("component_id"))
+    return signed.join(named, equal, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
