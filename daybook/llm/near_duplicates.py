@@ -15,9 +15,11 @@ of documents that share a selective shingle:
 3. In each region all points are measured against a pivot. Those within the
    threshold are linked to it. By the triangle inequality two linked points lie
    in the same or in neighbouring rings around the pivot, so each ring, with
-   a copy of the ring below, is a region of the next level. Regions whose points
-   are connected already are done. What the last level leaves is compared directly, first by size
-   and by parity bits: sets differ in at least as many shingles as bits.
+   a copy of the ring below, is a region of the next level. Regions whose
+   points are connected already are done.
+4. What the last level leaves is compared directly, each pair in the first
+   region it shares. Sizes and parity bits rule out most pairs: two sets
+   differ in at least as many shingles as bits.
 """
 
 from __future__ import annotations
@@ -220,14 +222,17 @@ def links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         members = stored(open_regions(members.withColumn("component", F.coalesce("component", "point"))), "near-regions")
         if members.isEmpty():
             return found
-    members = members.join(sets.select("point", "bits", F.size("shingles").alias("size")), "point").select("region", "point", "component", "bits", "size")
-    right = members.toDF("region", "other", "other_component", "other_bits", "other_size")
+    regions = members.groupBy("point").agg(F.collect_set("region").alias("regions"))
+    described = regions.join(sets.select("point", "bits", F.size("shingles").alias("size")), "point")
+    members = members.join(described, "point").select("region", "point", "component", "bits", "size", "regions")
+    right = members.toDF("region", "other", "other_component", "other_bits", "other_size", "other_regions")
     differences = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(BIT_WORDS))
     in_reach = (
         (F.col("point") < F.col("other"))
         & (F.col("component") != F.col("other_component"))
         & (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
         & (differences * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent))
+        & (F.col("region") == F.array_min(F.array_intersect("regions", "other_regions")))
     )
     rest = stored(members.join(right, "region").where(in_reach).select("point", "other").distinct(), "near-rest")
     return found.union(measured(rest, sets).where(linked).select(*link))
