@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import in_roubles, is_known_type, signed_change, to_money, zero_money
 from daybook.functions.sizing import broadcast_if_small
-from daybook.functions.temporal import as_date, clipped_days, overlaps
+from daybook.functions.temporal import as_date, overlaps
 from daybook.operators.rates import rates_for_pairs
 from daybook.operators.versions import account_days, usable_versions
 
@@ -86,7 +86,8 @@ def _account_timeline(
     null_money = F.lit(None).cast("decimal(23,8)")
     version_events = versions.select(
         "account_rk",
-        clipped_days(F.col("data_actual_date"), F.col("data_actual_end_date"), start, end, open_ended=False).alias("_days"),
+        F.greatest("data_actual_date", as_date(start)).alias("_first"),
+        F.least("data_actual_end_date", as_date(end)).alias("_last"),
         F.col("data_actual_date").alias("_from"),
         "char_type",
         "currency_rk",
@@ -96,7 +97,8 @@ def _account_timeline(
     )
     turnover_events = turnover.where(F.col("on_date").between(as_date(start), as_date(end))).select(
         "account_rk",
-        F.array("on_date").alias("_days"),
+        F.col("on_date").alias("_first"),
+        F.col("on_date").alias("_last"),
         F.lit(None).cast("date").alias("_from"),
         F.lit(None).cast("string").alias("char_type"),
         F.lit(None).cast("bigint").alias("currency_rk"),
@@ -104,8 +106,10 @@ def _account_timeline(
         *_AMOUNTS,
         F.lit(0).alias("_kind"),
     )
-    events = version_events.unionByName(turnover_events).repartition("account_rk")
-    days = events.select("*", F.explode("_days").alias("on_date")).drop("_days")
+    # With a stated number, Spark does not merge partitions that are small only until they are expanded.
+    partitions = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = version_events.unionByName(turnover_events).repartition(partitions, "account_rk")
+    days = events.select("*", F.explode(F.sequence("_first", "_last")).alias("on_date")).drop("_first", "_last")
     in_day = Window.partitionBy("account_rk").orderBy("on_date", "_kind", F.desc("_from"))
     tagged = days.select(
         "account_rk",
