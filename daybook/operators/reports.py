@@ -14,9 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.money import unit_rate
 from daybook.functions.sizing import broadcast_if_small
+from daybook.functions.skew import salted_join
 from daybook.functions.temporal import interval_end, month_start
-from daybook.operators.versions import usable_versions
+from daybook.operators.legs import posting_legs
+from daybook.operators.rates import rates_covering
+from daybook.operators.versions import attach_account_version, usable_versions
 from daybook.schemas import F101_MEASURES, MONEY
 from daybook.sources.tables import scan_dates
 
@@ -161,6 +165,34 @@ def turnover_control_totals(postings: DataFrame, turnover: DataFrame, start: dt.
 # ------------------------------------------------------------ period report
 
 
+def ledger_correspondence(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Postings and rouble sums per month, debited and credited ledger account.
+
+    The ledger account is the start of the number that the account has on the
+    posting's day, NULL when it has none. Amounts are converted one by one and
+    rounded once, after summing.
+    """
+    rows = scan_dates(postings, "oper_date", start, end)
+    pairs = posting_legs(rows).select("on_date", "account_rk").distinct()
+    versions = attach_account_version(pairs, accounts, fields=("account_number", "currency_rk"))
+    day_rates = broadcast_if_small(rates_covering(rates, start, end).select("on_date", "currency_rk", "reduced_cource"))
+    known = versions.join(day_rates, ["on_date", "currency_rk"], "left").select(
+        F.col("on_date").alias("oper_date"),
+        "account_rk",
+        F.substring("account_number", 1, 5).alias("ledger"),
+        F.coalesce(F.col("reduced_cource"), unit_rate()).alias("rate"),
+    )
+    for side in ("debet", "credit"):
+        own = known.toDF("oper_date", f"{side}_account_rk", f"{side}_ledger", f"{side}_rate")
+        rows = salted_join(rows, own, ["oper_date", f"{side}_account_rk"], "left")
+    sums = {f"{s}_amount_rub": F.sum(F.col(f"{s}_amount") * F.col(f"{s}_rate")).cast("decimal(38,8)") for s in ("debet", "credit")}
+    return rows.groupBy(month_start(F.col("oper_date")).alias("month_start"), "debet_ledger", "credit_ledger").agg(
+        F.count(F.lit(1)).alias("postings"), *[total.alias(name) for name, total in sums.items()]
+    )
+
+
 def f101_periods(
     balances: DataFrame,
     turnover: DataFrame,

@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.sizing import broadcast_if_small
-from daybook.functions.temporal import clipped_days, overlaps, usable, valid_on
+from daybook.functions.temporal import clipped_days, interval_end, overlaps, usable, valid_on
+from daybook.schemas import OPEN_END
 
 VERSION_FIELDS = ("char_type", "currency_rk", "account_number", "currency_code")
 
@@ -117,3 +118,50 @@ def account_version_on(
         pairs, accounts, key=(account_col, date_col), date_col=date_col, account_col=account_col, fields=fields
     )
     return facts.join(looked_up, [account_col, date_col], "left")
+
+
+def version_runs(dimension: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Runs of days on which one version of a key is in force, so that no two overlap.
+
+    A day belongs to the covering version with the latest start. A version
+    interrupted by a later one has two runs, one that owns no day has none.
+    Both ends are included, a NULL end is open. Columns: key_id,
+    version_start, valid_from, valid_to.
+    """
+    versions = (
+        dimension.where(usable(F.col(start), F.col(end)))
+        .groupBy(F.col(key).cast("long").alias("key_id"), F.unix_date(start).alias("_start"))
+        .agg(F.max(F.unix_date(interval_end(F.col(end)))).alias("_end"))
+    )
+    # The version in force can only change where one starts or the day after one ends.
+    changes = versions.select("key_id", F.explode(F.array("_start", F.col("_end") + 1)).alias("_from")).distinct()
+    in_key = Window.partitionBy("key_id").orderBy("_from")
+    spans = changes.withColumn("_to", F.lead("_from").over(in_key) - 1)
+    covered = spans.join(versions, "key_id").where("_start <= _from and _from <= _end")
+    owned = covered.groupBy("key_id", "_from", "_to").agg(F.max("_start").alias("_start"))
+    in_version = Window.partitionBy("key_id", "_start").orderBy("_from")
+    resumed = F.coalesce(F.lag("_to").over(in_version) + 1 != F.col("_from"), F.lit(True))
+    runs = owned.withColumn("_resumed", resumed).withColumn("_run", F.count_if("_resumed").over(in_version))
+    day = F.date_from_unix_date
+    return runs.groupBy("key_id", "_start", "_run").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")).select(
+        "key_id", day("_start").alias("version_start"), day("_from").alias("valid_from"), day("_to").alias("valid_to")
+    )
+
+
+def cut_versions(dimension: DataFrame, runs: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The versions of a dimension with the dates of their runs; all other columns as they were.
+
+    An open end stays NULL. Of versions with the same start the longest
+    gives the other columns.
+    """
+    columns = F.struct(*dimension.columns)
+    longest = (
+        dimension.where(usable(F.col(start), F.col(end)))
+        .groupBy(F.col(key).cast("long").alias("key_id"), F.col(start).alias("version_start"))
+        .agg(F.max_by(columns, interval_end(F.col(end))).alias("_version"))
+    )
+    was_open = F.col(f"_version.{end}").isNull() & (F.col("valid_to") == F.lit(OPEN_END))
+    dates = {start: F.col("valid_from"), end: F.when(~was_open, F.col("valid_to"))}
+    return longest.join(runs, ["key_id", "version_start"]).select(
+        *[dates.get(c, F.col(f"_version.{c}")).alias(c) for c in dimension.columns]
+    )

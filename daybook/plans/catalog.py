@@ -73,6 +73,7 @@ from daybook.operators.reports import (
     export_report,
     f101_periods,
     import_report,
+    ledger_correspondence,
     monthly_turnover,
     posting_imbalance_by_day,
     top_accounts_monthly,
@@ -99,6 +100,8 @@ from daybook.operators.audit import (
     logged_date,
     rerun_plan,
 )
+from daybook.plans.build import build_warehouse
+from daybook.plans.corrections import correct_double_loads, repair_versions
 from daybook.plans.ingest import ingest_sources
 from daybook.plans.jobs import (
     BALANCE_PROCESS,
@@ -385,6 +388,25 @@ def audited_write_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("process", "object_name", "event", "on_date", "rows_affected", parent_ok.alias("parent_ok"))
 
 
+def double_load_correction_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take double-loaded postings out of the year's stored marts; changes of balances per account and day."""
+    warehouse = Warehouse.fresh(spark, "double-loads")
+    src = _src(spark, source_dir)
+    backfill(warehouse, src, YEAR_START, YEAR_END, SEED_DATE)
+    return correct_double_loads(warehouse, src, YEAR_START, YEAR_END)
+
+
+def repair_versions_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the versioned dimensions without overlaps; the days each version keeps."""
+    return repair_versions(Warehouse.fresh(spark, "repaired"), _src(spark, source_dir))
+
+
+def warehouse_build_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the whole warehouse of the year in one run; rows and control total per table."""
+    warehouse = Warehouse.fresh(spark, "build")
+    return build_warehouse(warehouse, _src(spark, source_dir), SEED_DATE, month_bounds(YEAR_START.year))
+
+
 # ------------------------------------------------------------------ run log
 
 
@@ -653,6 +675,12 @@ def turnover_control_totals_query(spark: SparkSession, source_dir: str) -> DataF
     return turnover_control_totals(src.postings, year_turnover(src), YEAR_START, YEAR_END)
 
 
+def ledger_correspondence_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly matrix of debited against credited ledger accounts."""
+    src = _src(spark, source_dir)
+    return ledger_correspondence(src.postings, src.accounts, src.rates, YEAR_START, YEAR_END)
+
+
 # ------------------------------------------------------------ period report
 
 
