@@ -1,8 +1,8 @@
 """Size-checked broadcast joins.
 
-A dimension is broadcast only after counting it up to a bound; the count
-stops at the bound, so the check stays cheap even when the side is large.
-Beyond the bound the join is left to Spark's shuffle-based strategies.
+A dimension read from files is broadcast when Spark's own estimate from the
+file sizes is small, which takes no job. Joins of other frames are left to
+Spark, which picks a strategy from the sizes it meets at run time.
 """
 
 from __future__ import annotations
@@ -10,16 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow dimension (a few columns) that are safe to ship to every
-# executor: about 100 MB at ~50 bytes a row.
+# Estimated size of a narrow dimension (a few columns) that is safe to ship to every executor.
+DEFAULT_BROADCAST_BYTES = 32 << 20
+# Rows of a derived frame that are, about 100 MB at ~50 bytes a row.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a plan.
+
+    Joins make it far too high. Exploded rows are not counted: versions that
+    are expanded to days must be bounded otherwise, as rates are.
+    """
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is small; otherwise leave it as is."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it is proven small; otherwise leave it as is."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+def has_at_most(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows. Runs the plan of ``df``."""
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -1,10 +1,10 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
-A key is hot when it holds at least ``1 / max_hot`` of the rows, so there are
-never more than ``max_hot`` hot keys and the list of them is safe to
-broadcast. Rows of a hot key are spread over ``salts`` buckets by a hash of
-the whole row; the other side's rows of that key are copied once per bucket.
-All other keys join as usual with bucket 0.
+A key is hot when it holds more rows than an even shuffle gives one task. It
+is then split over as many tasks as its rows would fill, by a hash of the
+whole row, and the other side's rows of that key are copied once for each.
+There are fewer hot keys than shuffle partitions, so their list is safe to
+broadcast. All other keys join as usual.
 """
 
 from __future__ import annotations
@@ -14,17 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.sizing import broadcast_if_small
+from daybook.functions import sizing
 
-DEFAULT_SALTS = 32
-DEFAULT_MAX_HOT = 1000
 
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """Key values holding at least 1/max_hot of ``rows`` (at most max_hot of them)."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values with more rows than one task's share, and over how many tasks (``_salts``) to split them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = rows.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("_n") * F.lit(max_hot) >= total).select(*keys)
+    salts = F.ceil(F.col("_n") * F.lit(partitions) / total).cast("int")
+    return counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
 
 
 def salted_join(
@@ -33,24 +32,17 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     hot: DataFrame | None = None,
-    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """``big.join(other, keys, how)`` with hot keys of ``big`` split over ``salts`` tasks.
+    """``big.join(other, keys, how)`` with the hot keys of ``big`` split over several tasks.
 
-    ``other`` must not repeat a key it shares with hot rows more than the
-    plain join would; it is copied ``salts`` times for hot keys only. When
-    ``other`` is proven small it is simply broadcast instead.
+    ``hot`` names them, as :func:`hot_keys` does, where ``big`` is costly to
+    count. When ``other`` is proven small it is simply broadcast instead.
     """
-    small = broadcast_if_small(other)
-    if small is not other:
-        return big.join(small, list(keys), how)
-    hot = F.broadcast((hot if hot is not None else hot_keys(big, keys)).withColumn("_hot", F.lit(True)))
-    spread = big.join(hot, list(keys), "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    copies = other.join(hot, list(keys), "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
+    if sizing.has_at_most(other):
+        return big.join(F.broadcast(other), list(keys), how)
+    hot = F.broadcast(hot if hot is not None else hot_keys(big, keys))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.coalesce("_salts", F.lit(1)))
+    spread = big.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+    every = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1).cast("array<long>")
+    copies = other.join(hot, list(keys), "left").withColumn("_salt", F.explode(every)).drop("_salts")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.sizing import broadcast_if_small
-from daybook.functions.skew import salted_join
+from daybook.functions.skew import hot_keys, salted_join
 from daybook.functions.temporal import as_date, month_start
 from daybook.operators.legs import posting_legs
 from daybook.sources.tables import scan_dates
@@ -219,11 +219,8 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame, start: dt.d
     stats = (
         legs.select("account_rk", _log_size(amount).alias("_x"))
         .groupBy("account_rk")
-        .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_sd"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_sd"))
     )
-    total = legs.select(F.count(F.lit(1))).scalar()
-    # Each hot account holds at least 1/1000 of the legs: at most 1000 rows.
-    hot = stats.where(F.col("_n") * F.lit(1000) >= total).select("account_rk")
     in_force = account_days_of(accounts, legs.select("account_rk", "on_date").distinct())
 
     def with_side(df: DataFrame, acc_col: str, amount_col: str, p: str) -> DataFrame:
@@ -232,9 +229,9 @@ def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame, start: dt.d
         z = F.when(
             F.col(f"_{p}_sd") > 0, F.abs(_log_size(F.col(amount_col)) - F.col(f"_{p}_mean")) / F.col(f"_{p}_sd")
         )
-        hot_side = hot.select(F.col("account_rk").alias(acc_col))
-        joined = salted_join(df, s, [acc_col], "left", hot=hot_side)
-        return joined.join(active, [acc_col, "oper_date"], "left").withColumn(f"{p}_z", F.coalesce(z, F.lit(0.0)))
+        day = [acc_col, "oper_date"]
+        joined = salted_join(df, s, [acc_col], "left", hot=hot_keys(rows, [acc_col]))
+        return salted_join(joined, active, day, "left", hot=hot_keys(rows, day)).withColumn(f"{p}_z", F.coalesce(z, F.lit(0.0)))
 
     scored = with_side(with_side(rows, "debet_account_rk", "debet_amount", "d"), "credit_account_rk", "credit_amount", "c")
     inactive = F.when(F.col("_d_ok").isNull() | F.col("_c_ok").isNull(), F.lit(3.0)).otherwise(F.lit(0.0))

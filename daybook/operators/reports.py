@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import unit_rate
 from daybook.functions.sizing import broadcast_if_small
-from daybook.functions.skew import salted_join
+from daybook.functions.skew import hot_keys, salted_join
 from daybook.functions.temporal import interval_end, month_start
 from daybook.operators.legs import posting_legs
 from daybook.operators.rates import rates_covering
@@ -184,9 +184,10 @@ def ledger_correspondence(
         F.substring("account_number", 1, 5).alias("ledger"),
         F.coalesce(F.col("reduced_cource"), unit_rate()).alias("rate"),
     )
+    year = rows
     for side in ("debet", "credit"):
-        own = known.toDF("oper_date", f"{side}_account_rk", f"{side}_ledger", f"{side}_rate")
-        rows = salted_join(rows, own, ["oper_date", f"{side}_account_rk"], "left")
+        key = ["oper_date", f"{side}_account_rk"]
+        rows = salted_join(rows, known.toDF(*key, f"{side}_ledger", f"{side}_rate"), key, "left", hot=hot_keys(year, key))
     sums = {f"{s}_amount_rub": F.sum(F.col(f"{s}_amount") * F.col(f"{s}_rate")).cast("decimal(38,8)") for s in ("debet", "credit")}
     return rows.groupBy(month_start(F.col("oper_date")).alias("month_start"), "debet_ledger", "credit_ledger").agg(
         F.count(F.lit(1)).alias("postings"), *[total.alias(name) for name, total in sums.items()]

@@ -21,6 +21,16 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_building_turnover_starts_no_job(spark):
+    src = SourceTables(spark, data_dir("sf0.001"))
+    spark.sparkContext.setJobGroup("building", "")
+    plan = plan_text(turnover_range(src.postings, src.accounts, src.rates, START, END))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("", "")
+    assert not jobs
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
 def test_turnover_scans_postings_once_with_pushed_date_filter(spark):
     src = SourceTables(spark, data_dir("sf0.001"))
     plan = plan_text(turnover_range(src.postings, src.accounts, src.rates, START, END))
