@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import unit_rate
 from daybook.functions.sizing import broadcast_if_small
 from daybook.functions.skew import hot_keys, salted_join
-from daybook.functions.temporal import interval_end, month_start
+from daybook.functions.temporal import day_range, interval_end, month_start
 from daybook.operators.legs import posting_legs
 from daybook.operators.rates import rates_covering
 from daybook.operators.versions import attach_account_version, usable_versions
@@ -214,8 +214,10 @@ def f101_periods(
     measure is in roubles and 0 when nothing contributes.
     """
     spark = balances.sparkSession
-    plist = F.broadcast(
-        spark.createDataFrame([(lo, hi) for lo, hi in periods], "from_date date, to_date date")
+    days = F.broadcast(
+        spark.createDataFrame(
+            [(lo, hi, day) for lo, hi in periods for day in day_range(lo, hi)], "from_date date, to_date date, on_date date"
+        )
     )
     # Each period reads balances on two days: the day before it (opening) and
     # its last day (closing). One join tags every balance row with the
@@ -236,7 +238,7 @@ def f101_periods(
         F.lit(None).cast(MONEY).alias("_cre"),
         F.when(~F.col("_opening"), F.col("balance_out_rub")).alias("_bout"),
     )
-    moved = turnover.join(plist, F.col("on_date").between(F.col("from_date"), F.col("to_date"))).select(
+    moved = turnover.join(days, "on_date").select(
         "from_date",
         "to_date",
         "account_rk",
@@ -252,9 +254,11 @@ def f101_periods(
         .agg(*[F.sum(m).alias(m) for m in measures])
     )
 
-    versions = usable_versions(accounts).join(
-        plist, (F.col("data_actual_date") <= F.col("to_date")) & (F.col("from_date") <= F.col("data_actual_end_date"))
+    every = F.array(*[F.struct(F.lit(lo).alias("from_date"), F.lit(hi).alias("to_date")) for lo, hi in periods])
+    overlapping = F.filter(
+        every, lambda p: (F.col("data_actual_date") <= p.to_date) & (p.from_date <= F.col("data_actual_end_date"))
     )
+    versions = usable_versions(accounts).select("*", F.inline(overlapping))
     classified = versions.groupBy("from_date", "to_date", "account_rk").agg(
         F.max_by(F.struct("account_number", "char_type", "currency_code"), "data_actual_date").alias("_v")
     ).select(

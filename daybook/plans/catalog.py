@@ -684,8 +684,8 @@ def ledger_correspondence_query(spark: SparkSession, source_dir: str) -> DataFra
 # ------------------------------------------------------------ period report
 
 
-def _year_report_inputs(src: SourceTables) -> tuple[DataFrame, DataFrame]:
-    """Seed plus daily balances, and turnover, of the year for the period report.
+def _report_inputs(src: SourceTables, end: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Seed plus daily balances, and turnover, from the year's start to ``end`` for the period report.
 
     The report reads the turnover twice (directly and through the balances),
     so the turnover and the seed are checkpointed once: the postings are
@@ -693,16 +693,16 @@ def _year_report_inputs(src: SourceTables) -> tuple[DataFrame, DataFrame]:
     """
     ensure_checkpoint_dir(src.spark)
     seed = year_seed(src).checkpoint()
-    turnover = year_turnover(src).checkpoint()
-    balances = balance_range(src.accounts, seed, turnover, YEAR_START, YEAR_END)
+    turnover = turnover_range(src.postings, src.accounts, src.rates, YEAR_START, end).checkpoint()
+    balances = balance_range(src.accounts, seed, turnover, YEAR_START, end)
     return seed.unionByName(balances), turnover
 
 
 def f101_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Period report by ledger account for January, stored in its report table."""
     src = _src(spark, source_dir)
-    balances, turnover = _year_report_inputs(src)
     jan = (YEAR_START, YEAR_START.replace(day=31))
+    balances, turnover = _report_inputs(src, jan[1])
     report = f101_periods(balances, turnover, src.accounts, src.ledger, [jan], HOME_CURRENCY_CODES)
     warehouse = Warehouse.fresh(spark, "f101")
     return store_report(warehouse, report, DM_F101_ROUND_F, *jan)
@@ -711,7 +711,7 @@ def f101_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def f101_monthly_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Period report for every month of the year in one job."""
     src = _src(spark, source_dir)
-    balances, turnover = _year_report_inputs(src)
+    balances, turnover = _report_inputs(src, YEAR_END)
     return f101_periods(balances, turnover, src.accounts, src.ledger, month_bounds(YEAR_START.year), HOME_CURRENCY_CODES)
 
 

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from daybook.operators.balances import balance_range, seed_balances
+from daybook.operators.reports import f101_periods
 from daybook.operators.turnover import turnover_range
 from daybook.schemas import DM_ACCOUNT_TURNOVER_F
 from daybook.sources.tables import SourceTables, scan_dates
@@ -63,3 +64,12 @@ def test_stored_mart_reads_prune_date_partitions(spark, scratch_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*on_date", plan)
     assert "ReadSchema: struct<account_rk:bigint>" in plan
     assert march.count() == wh.read(DM_ACCOUNT_TURNOVER_F).where(F.month("on_date") == 3).count()
+
+
+def test_period_report_has_no_range_join(spark):
+    src = SourceTables(spark, data_dir("sf0.001"))
+    turnover = turnover_range(src.postings, src.accounts, src.rates, START, END)
+    months = [(dt.date(2018, 1, 1), dt.date(2018, 1, 31)), (dt.date(2018, 2, 1), dt.date(2018, 2, 28))]
+    balances = seed_balances(src.snapshots, src.rates, dt.date(2017, 12, 31))
+    plan = plan_text(f101_periods(balances, turnover, src.accounts, src.ledger, months, ("643", "810")))
+    assert not any(op in plan for op in FORBIDDEN)
