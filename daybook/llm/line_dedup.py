@@ -1,6 +1,8 @@
-"""Lines that repeat across documents, up to one changed word.
+"""Lines that repeat across documents, the longer ones up to one changed word.
 
-Two lines are within one edit when inserting, deleting or replacing a word
+Every line but the earliest of equal ones goes, however short. In a line of a
+few words one changed word makes another line, so only longer ones are also
+compared up to one edit. Two lines are within one edit when inserting, deleting or replacing a word
 makes them equal; that is so when they share a deletion variant: the line
 itself or the line without one of its words. Variants are joined as hashes,
 partners are verified, and every line but the earliest goes.
@@ -36,7 +38,7 @@ def half(words: np.ndarray) -> np.ndarray:
 class Lines:
     """Word hashes of the long enough lines of a column of texts."""
 
-    def __init__(self, texts: pa.Array, least_words: int):
+    def __init__(self, texts: pa.Array, least_words: int = 1):
         lists = pc.split_pattern(pc.fill_null(texts, ""), "\n")
         sizes = pc.list_value_length(lists).to_numpy()
         self.hashes, words = word_hashes(lists.flatten())
@@ -54,17 +56,20 @@ class Lines:
     def whole(self) -> np.ndarray:
         return mixed(self.ahead[self.end] - self.ahead[self.start] + self.words.astype(np.uint64))
 
-    def halves(self) -> list[pa.Array]:
-        """Hashes of the first and last words, at the lengths that a line with one word more or less also uses."""
+    def halves(self, least_words: int) -> list[pa.Array]:
+        """Hashes of the first and last words, at the lengths that a line with one word more or less also uses.
+
+        Lines of fewer than ``least_words`` words have none.
+        """
         out = []
         for more in (0, 1):
             size = half(self.words + more)
-            again = pa.array((more == 1) & (size == half(self.words)))
+            none = pa.array((self.words < least_words) | ((more == 1) & (size == half(self.words))))
             first = self.ahead[self.start + size] - self.ahead[self.start]
             last = self.behind[self.end] - self.behind[self.end - size]
             for side, value in enumerate((first, last)):
                 key = mixed(value + (2 * size + side).astype(np.uint64) * np.uint64(FACTOR)).view(np.int64)
-                out.append(pc.if_else(again, pa.scalar(None, pa.int64()), pa.array(key)))
+                out.append(pc.if_else(none, pa.scalar(None, pa.int64()), pa.array(key)))
         return out
 
     def variants(self, line: int) -> np.ndarray:
@@ -77,13 +82,13 @@ class Lines:
 
 
 def list_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """Every line of at least ``least_words`` words: document, line number, hash and half hashes."""
+    """Every line that has a word: document, line number, hash and, from ``least_words`` words, half hashes."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lines = Lines(batch.column("text"), least_words)
+            lines = Lines(batch.column("text"))
             columns = [batch.column("doc_id").take(pa.array(lines.row)), pa.array(lines.number, pa.int32()), pa.array(lines.whole().view(np.int64))]
-            yield pa.RecordBatch.from_arrays([*columns, *lines.halves()], names=["doc_id", "line", "hash", *HALVES])
+            yield pa.RecordBatch.from_arrays([*columns, *lines.halves(least_words)], names=["doc_id", "line", "hash", *HALVES])
 
     return docs.mapInArrow(work, "doc_id long, line int, hash long, " + ", ".join(f"{h} long" for h in HALVES))
 
@@ -142,7 +147,10 @@ def earliest_partners(variants: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Lines that stand earlier already, up to one word: ``doc_id``, ``line`` (from 0) and the earliest such place."""
+    """Lines that stand earlier already: ``doc_id``, ``line`` (from 0) and the earliest such place.
+
+    Lines of ``least_words`` words or more also repeat those that differ in one word.
+    """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = stored(list_lines(docs, least_words), "lines")
     place = F.struct("doc_id", "line")
@@ -162,8 +170,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     """``docs`` without lines that stand in an earlier place, and ``lines_dropped``.
 
     Places are ordered by ``doc_id`` and line. Lines are compared by their
-    words, A-Z in lower case; those with fewer than ``least_words`` always
-    stay. Null and empty texts stay as they are; a text may become empty.
+    words, A-Z in lower case; those of ``least_words`` words or more also count
+    as repeated when one word differs. Lines without words stay. Null and empty texts stay as they are; a text may become empty.
     Rows that repeat a ``doc_id`` count as one document; other columns pass
     through; an empty table gives no rows.
     """
