@@ -83,7 +83,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Per text the sorted hashes of its distinct shingles; a shorter text is one shingle, an empty one none."""
     hashes, counts = word_hashes(texts)
     joined = np.zeros(len(hashes), np.uint64)
-    for k in range(words):
+    for k in range(min(words, len(hashes))):
         joined[: len(hashes) - k] += hashes[k:] * np.uint64(pow(FACTOR, k + 2, 1 << 64))
     joined = mixed(joined)
     ends = np.cumsum(counts)
