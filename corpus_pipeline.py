@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage takes the documents that the stage before it has kept. All but the
-last return the columns of ``documents``.
+Each stage takes the documents that the stage before it has kept, as read from
+Parquet files. All but the last return the columns of ``documents``. Stages
+decide row by row, also where rows share a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -11,35 +12,40 @@ from pyspark.sql import functions as F
 
 from daybook.llm.decontamination import find_leaks
 from daybook.llm.language import identify
-from daybook.llm.line_dedup import without_repeated_lines
+from daybook.llm.line_dedup import each_line_once
 from daybook.llm.near_duplicates import near_duplicate_components
 from daybook.llm.packing import pack_corpus
-from daybook.llm.shared import stored, table
+from daybook.llm.shared import row_key, stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus is labelled with; others and texts without letters go."""
-    rejected = identify(docs).where("rejected").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row", row_key())
+    rejected = identify(keyed, "row").where("rejected").select("row")
+    return keyed.join(rejected, "row", "left_anti").select(docs.columns)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that stand in an earlier document go, and documents that lose all their words with them."""
-    left = without_repeated_lines(docs).where(r"lines_dropped = 0 or text rlike '\\S'")
+    left = each_line_once(docs).where(r"lines_dropped = 0 or text rlike '\\S'")
     length = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", length.cast("long")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, the document with the smallest id stays."""
-    copies = near_duplicate_components(docs, words=5, percent=80).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row", row_key())
+    texts = keyed.select(F.col("row").alias("doc_id"), "text")
+    copies = near_duplicate_components(texts, words=5, percent=80).where("component_id <> doc_id").select(F.col("doc_id").alias("row"))
+    return keyed.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row", row_key())
+    texts = keyed.select(F.col("row").alias("doc_id"), "text")
+    leaks = find_leaks(texts, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row")).distinct()
+    return keyed.join(leaks, "row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

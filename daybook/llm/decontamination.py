@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.shared import slices, table
+from daybook.llm.shared import slices, table, texts_by_id
 
 WORD = re.compile(r"[^\W_]+")
 K1, B = 1.2, 0.75
@@ -217,9 +217,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHA
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
     groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    types = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap"))])
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs, kind = texts_by_id(docs)
+    schema = f"doc_id {kind}, item_id long, score double, question_overlap double, answer_overlap double"
+    types = [("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap"))]
     found = spark.createDataFrame([], schema)
     for group in range(groups):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").collect()
@@ -230,7 +230,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHA
 
         def work(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                yield pa.RecordBatch.from_pylist(leaks_in(batch, shared.value, least_share, least_overlap), types)
+                yield pa.RecordBatch.from_pylist(leaks_in(batch, shared.value, least_share, least_overlap), pa.schema([batch.schema.field("doc_id"), *types]))
 
         found = found.unionByName(docs.mapInArrow(work, schema))
     return found

@@ -232,22 +232,23 @@ def in_held_out_part() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def identify(docs: DataFrame) -> DataFrame:
+def identify(docs: DataFrame, *carried: str) -> DataFrame:
     """The language of every text: ``doc_id``, ``held_out``, ``lang_pred``, ``score``, ``rejected`` and more.
 
     Learns from the ``lang`` of three quarters of the rows and predicts from
     ``text`` alone. A null text, one without letters, and any text when no
     row has a label are ``und`` with score 0 and rejected. Equal texts get
     equal results; repeated rows are kept; an empty table gives no rows.
+    Columns named in ``carried`` are passed on.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", *carried)
     model, limits = train(docs.where(~F.coalesce(in_held_out_part(), F.lit(False))))
-    rows = docs.select("doc_id", F.coalesce(in_held_out_part(), F.lit(False)).alias("held_out"), "text")
+    rows = docs.select("doc_id", F.coalesce(in_held_out_part(), F.lit(False)).alias("held_out"), "text", *carried)
     if model is None:
-        return rows.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+        return rows.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"), *carried)
     limit = F.create_map(*[F.lit(x) for item in limits.items() for x in item])[F.col("lang_pred")] if limits else F.lit(None).cast("double")
     rejected = (F.col("letters") == 0) | F.coalesce(excess_bits() > limit, F.lit(False))
-    return score_texts(rows, model).select("doc_id", "held_out", "lang_pred", "score", rejected.alias("rejected"), "bits", "letters")
+    return score_texts(rows, model).select("doc_id", "held_out", "lang_pred", "score", rejected.alias("rejected"), "bits", "letters", *carried)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.near_duplicates import FACTOR, mixed, powers, word_hashes
-from daybook.llm.shared import slices, stored, table
+from daybook.llm.shared import row_key, slices, stored, table, texts_by_id
 
 LEAST_WORDS = 10
 INVERSE = np.uint64(pow(FACTOR, -1, 1 << 64))
@@ -84,13 +84,15 @@ class Lines:
 def list_lines(docs: DataFrame, least_words: int) -> DataFrame:
     """Every line that has a word: document, line number, hash and, from ``least_words`` words, half hashes."""
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = Lines(batch.column("text"))
             columns = [batch.column("doc_id").take(pa.array(lines.row)), pa.array(lines.number, pa.int32()), pa.array(lines.whole().view(np.int64))]
             yield pa.RecordBatch.from_arrays([*columns, *lines.halves(least_words)], names=["doc_id", "line", "hash", *HALVES])
 
-    return docs.mapInArrow(work, "doc_id long, line int, hash long, " + ", ".join(f"{h} long" for h in HALVES))
+    return docs.mapInArrow(work, f"doc_id {kind}, line int, hash long, " + ", ".join(f"{h} long" for h in HALVES))
 
 
 def emit_variants(docs: DataFrame, least_words: int) -> DataFrame:
@@ -100,11 +102,10 @@ def emit_variants(docs: DataFrame, least_words: int) -> DataFrame:
         for batch in slices(batches):
             lines = Lines(batch.column("text"), least_words)
             wanted = [set(w) for w in batch.column("lines").to_pylist()]
-            doc_ids = batch.column("doc_id").to_pylist()
             found = [k for k, (row, n) in enumerate(zip(lines.row.tolist(), lines.number.tolist(), strict=True)) if n in wanted[row]]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([doc_ids[lines.row[k]] for k in found], pa.int64()),
+                    batch.column("doc_id").take(pa.array(lines.row[found])),
                     pa.array(lines.number[found], pa.int32()),
                     pa.array([lines.hashes[lines.start[k] : lines.end[k]].view(np.int64) for k in found], pa.list_(pa.int64())),
                     pa.array([lines.variants(k).view(np.int64) for k in found], pa.list_(pa.int64())),
@@ -112,7 +113,8 @@ def emit_variants(docs: DataFrame, least_words: int) -> DataFrame:
                 names=["doc_id", "line", "words", "variants"],
             )
 
-    return docs.select("doc_id", "text", "lines").mapInArrow(work, "doc_id long, line int, words array<long>, variants array<long>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", "lines").mapInArrow(work, f"doc_id {kind}, line int, words array<long>, variants array<long>")
 
 
 def within_one_edit(a: F.Column, b: F.Column) -> F.Column:
@@ -151,13 +153,13 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     Lines of ``least_words`` words or more also repeat those that differ in one word.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs, _ = texts_by_id(docs)
     lines = stored(list_lines(docs, least_words), "lines")
     place = F.struct("doc_id", "line")
     distinct = lines.groupBy("hash").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("copies"), *[F.min(h).alias(h) for h in HALVES])
     distinct = stored(distinct, "distinct-lines")
     halves = distinct.select("at", F.explode(F.array(*HALVES)).alias("half")).where("half is not null")
-    shared = halves.groupBy("half").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
+    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
     wanted = halves.join(shared.select("half"), "half").groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_set("at.line").alias("lines"))
     variants = stored(emit_variants(docs.join(wanted, "doc_id"), least_words), "line-variants")
     near = earliest_partners(variants)
@@ -184,6 +186,12 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     return joined.withColumns({"text": text, "lines_dropped": dropped}).drop("_doc", "_repeated")
 
 
+def each_line_once(docs: DataFrame) -> DataFrame:
+    """``without_repeated_lines`` for a table just read from files; rows that share a ``doc_id`` or have none count one by one."""
+    keyed = docs.withColumns({"_id": F.col("doc_id"), "doc_id": row_key()})
+    return without_repeated_lines(keyed).withColumn("doc_id", F.col("_id")).select(*docs.columns, "lines_dropped")
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, each repeated line kept only where it stands first."""
-    return without_repeated_lines(table(spark, folder, "documents"))
+    return each_line_once(table(spark, folder, "documents"))

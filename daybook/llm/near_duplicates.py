@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
-from daybook.llm.shared import slices, stored, table
+from daybook.llm.shared import slices, stored, table, texts_by_id
 
 LEVELS = 2
 BIT_WORDS = 8
@@ -120,7 +120,8 @@ def set_hash(own: np.ndarray) -> tuple[int, int]:
 
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document the size of its shingle set, a 128-bit hash of the set, its keys, and how many of them a linked set shares."""
-    columns = "doc_id long, n_shingles long, low long, high long, keys array<long>, needed int"
+    texts, kind = texts_by_id(docs)
+    columns = f"doc_id {kind}, n_shingles long, low long, high long, keys array<long>, needed int"
     names = ["doc_id", "n_shingles", "low", "high", "keys", "needed"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 names=names,
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, columns)
+    return texts.mapInArrow(work, columns)
 
 
 def parity(own: np.ndarray) -> np.ndarray:
@@ -255,7 +256,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     points = some.join(first.withColumnRenamed("first", "doc_id"), [*equal, "doc_id"]).withColumnRenamed("low", "point")
     wanted = key_regions(points).select(F.col("point").alias("low")).distinct()
     wanted = first.join(wanted, "low").select(F.col("first").alias("doc_id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    texts = texts_by_id(docs)[0].join(wanted, "doc_id", "left_semi")
     sets = stored(with_sets(texts, words).dropDuplicates(["point"]), "near-sets")
     needed = F.ceil(F.size("shingles") * percent / 100).cast("int")
     members = key_regions(sets.select("point", F.col("shingles").alias("keys"), needed.alias("needed")))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.fs as fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.sources.warehouse import shared_scratch_root
 
@@ -20,6 +21,24 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def row_key() -> F.Column:
+    """A key for each row of a table just read from Parquet files, the same at every reading.
+
+    Keys are in the order of ``doc_id``, missing ones last; the place in the
+    files tells rows apart that share a ``doc_id`` or have none.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), place.alias("place"))
+
+
+def texts_by_id(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``doc_id`` and ``text``, and the type of ``doc_id``: long, unless it holds row keys."""
+    kind = docs.schema["doc_id"].dataType
+    key = F.col("doc_id") if isinstance(kind, StructType) else F.col("doc_id").cast("long")
+    texts = docs.select(key.alias("doc_id"), "text")
+    return texts, texts.schema["doc_id"].dataType.simpleString()
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A new folder name below the folder that the cluster shares for checkpoints."""
     return f"{shared_scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
