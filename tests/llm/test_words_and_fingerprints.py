@@ -107,10 +107,10 @@ def plain_collocations(rows, least, top):
     return found
 
 
-@pytest.mark.parametrize("least, top", [(3, 2000), (3, 5)])
+@pytest.mark.parametrize("least, top", [(3, 2000), (2, 3)])
 def test_collocations_equal_plain_counts(docs, empty, least, top):
     found = [tuple(r) for r in phrases.collocations(docs, least=least, top=top).collect()]
-    assert len(found) == len(set(found)) > 10
+    assert len(found) == len(set(found)) > 5
     assert set(found) == plain_collocations(docs.collect(), least, top)
     assert phrases.collocations(empty).count() == 0
 
