@@ -216,7 +216,7 @@ def sieve_marks(texts: DataFrame, sieve: Sieve, longest: int, least: int) -> np.
 
     dealt = summaries(texts, sieve, longest).repartitionById(sieve.parts, F.col("part")).sortWithinPartitions(F.col("mass").isNull())
     marks = np.zeros(sieve.parts * sieve.part_bits // 8, np.uint8)
-    for row in dealt.mapInArrow(work, "part int, marks binary").toLocalIterator():
+    for row in dealt.mapInArrow(work, "part int, marks binary").collect():
         start = row.part * sieve.part_bits // 8
         marks[start : start + sieve.part_bits // 8] = np.frombuffer(row.marks, np.uint8)
     return marks
