@@ -25,6 +25,8 @@ from daybook.operators.balances import (
     signed_movement,
     snapshot_rates,
 )
+from daybook.operators.causes import reconciliation_causes
+from daybook.operators.histories import account_spans, balance_ageing, balance_events, balances_on
 from daybook.operators.legs import leg_totals, posting_legs
 from daybook.operators.rates import rates_covering, rates_daily
 from daybook.operators.turnover import daily_turnover, turnover_range
@@ -157,6 +159,18 @@ def year_balances(src: SourceTables) -> DataFrame:
     return balance_range(src.accounts, year_seed(src), year_turnover(src), YEAR_START, YEAR_END)
 
 
+def year_leg_totals(src: SourceTables) -> DataFrame:
+    """Turnover of the year in account currency; the rouble columns stay NULL."""
+    totals = leg_totals(posting_legs(scan_dates(src.postings, "oper_date", YEAR_START, YEAR_END)))
+    none = F.lit(None).cast(T.DecimalType(23, 8))
+    return totals.withColumns({"credit_amount_rub": none, "debet_amount_rub": none})
+
+
+def month_end_balances(src: SourceTables) -> DataFrame:
+    """Balances of the year's month ends, in account currency and roubles."""
+    return balances_on(src.accounts, year_seed(src), year_turnover(src), YEAR_START, YEAR_END, MONTH_ENDS)
+
+
 def seed_balances_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the opening balances of the seed date (audited) and return the stored rows."""
     warehouse = Warehouse.fresh(spark, "seed")
@@ -575,7 +589,7 @@ def null_balance_days_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def red_balances_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end balances below zero."""
-    return red_balances(year_balance_chains(_src(spark, source_dir)), MONTH_ENDS)
+    return red_balances(month_end_balances(_src(spark, source_dir)), MONTH_ENDS)
 
 
 def balance_intervals_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -591,13 +605,30 @@ def account_statement_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def balance_reconciliation_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Computed month-end balances against the source snapshots."""
     src = _src(spark, source_dir)
-    return balance_reconciliation(year_balances(src), src.snapshots, MONTH_ENDS)
+    return balance_reconciliation(month_end_balances(src), src.snapshots, MONTH_ENDS)
+
+
+def balance_ageing_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long the money in each account has been there at the month ends."""
+    src = _src(spark, source_dir)
+    spans = account_spans(src.accounts, YEAR_START, YEAR_END)
+    return balance_ageing(balance_events(spans, year_seed(src), year_leg_totals(src), MONTH_ENDS), SEED_DATE)
+
+
+def reconciliation_causes_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings whose omission or double booking in the source explains a month-end difference."""
+    ensure_checkpoint_dir(spark)
+    src = _src(spark, source_dir)
+    computed = balances_on(src.accounts, year_seed(src), year_leg_totals(src), YEAR_START, YEAR_END, MONTH_ENDS)
+    reconciliation = balance_reconciliation(computed, src.snapshots, MONTH_ENDS).where("status = 'differs'").checkpoint()
+    spans = account_spans(src.accounts, YEAR_START, YEAR_END)
+    return reconciliation_causes(reconciliation, src.postings, spans, YEAR_START, YEAR_END)
 
 
 def revaluation_gap_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-end rouble balances at the current rate against the stored ones."""
     src = _src(spark, source_dir)
-    return revaluation_gap(year_balance_chains(src), rates_covering(src.rates, YEAR_END, YEAR_END), YEAR_END)
+    return revaluation_gap(month_end_balances(src), rates_covering(src.rates, YEAR_END, YEAR_END), YEAR_END)
 
 
 def currency_position_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -633,7 +664,7 @@ def lost_opening_balances_query(spark: SparkSession, source_dir: str) -> DataFra
 
 def balance_by_ledger_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end rouble balances per ledger account and type."""
-    return balance_by_ledger(year_balance_chains(_src(spark, source_dir)), MONTH_ENDS)
+    return balance_by_ledger(month_end_balances(_src(spark, source_dir)), MONTH_ENDS)
 
 
 # --------------------------------------------------------- turnover reports
