@@ -114,7 +114,8 @@ def approx_hot_accounts(postings: DataFrame, start: dt.date, end: dt.date, share
 def audit_sample(postings: DataFrame, start: dt.date, end: dt.date, per_month: int, seed: int) -> DataFrame:
     """Exactly min(per_month, n) postings per month, uniformly without replacement.
 
-    Every row's key is a hash of the seed and its place in its file, so the
+    Every row's key is a hash of the seed, its date (files of different date
+    folders may share a name) and its place in its file, so the
     same files and seed give the same sample however the scan is split;
     ``postings`` must be read from files. The sample is the ``per_month`` smallest keys of
     each month. A per-month threshold on the key, set from the month's size,
@@ -128,7 +129,7 @@ def audit_sample(postings: DataFrame, start: dt.date, end: dt.date, per_month: i
         "debet_account_rk",
         "credit_amount",
         "debet_amount",
-        (F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53)) / F.lit(1 << 53)).alias("_key"),
+        (F.pmod(F.xxhash64(F.lit(seed), "oper_date", "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53)) / F.lit(1 << 53)).alias("_key"),
     )
     sizes = {r.month_start: r["count"] for r in rows.groupBy("month_start").count().collect()}
     slack = 4.0

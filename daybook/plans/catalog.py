@@ -512,7 +512,8 @@ def rate_gaps_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign-currency account-days of the year converted at the default rate."""
     src = _src(spark, source_dir)
     days = account_days(src.accounts, YEAR_START, YEAR_END, fields=("currency_rk", "currency_code"))
-    return rate_gaps(days, rates_covering(src.rates, YEAR_START, YEAR_END), HOME_CURRENCY_CODES)
+    usable = rates_covering(src.rates.where("reduced_cource is not null"), YEAR_START, YEAR_END)
+    return rate_gaps(days, rates_covering(src.rates, YEAR_START, YEAR_END), usable, HOME_CURRENCY_CODES)
 
 
 # ---------------------------------------------------------------- activity
@@ -571,7 +572,7 @@ def turnover_forecast_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily rouble turnover per currency forecast for the month after the year."""
     src = _src(spark, source_dir)
     typed = attach_account_version(year_turnover(src), src.accounts, fields=("currency_rk",))
-    return turnover_forecast(typed, YEAR_END, horizon_days=31, history_weeks=52)
+    return turnover_forecast(typed, YEAR_END, horizon_days=31, history_days=365)
 
 
 # ------------------------------------------------------------- balance views
@@ -716,7 +717,7 @@ def ledger_correspondence_query(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _report_inputs(src: SourceTables, end: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Seed plus daily balances, and turnover, from the year's start to ``end`` for the period report.
+    """Seed plus month-end balances, and turnover, from the year's start to ``end`` for the period report.
 
     The report reads the turnover twice (directly and through the balances),
     so the turnover and the seed are checkpointed once: the postings are
@@ -725,7 +726,8 @@ def _report_inputs(src: SourceTables, end: dt.date) -> tuple[DataFrame, DataFram
     ensure_checkpoint_dir(src.spark)
     seed = year_seed(src).checkpoint()
     turnover = turnover_range(src.postings, src.accounts, src.rates, YEAR_START, end).checkpoint()
-    balances = balance_range(src.accounts, seed, turnover, YEAR_START, end)
+    days = [day for day in MONTH_ENDS if day <= end]
+    balances = balances_on(src.accounts, seed, turnover, YEAR_START, end, days).select(*seed.columns)
     return seed.unionByName(balances), turnover
 
 

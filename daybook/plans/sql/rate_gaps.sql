@@ -1,4 +1,4 @@
--- Foreign-currency account-days of 2018 converted at the default rate.
+-- Days of 2018 on which a foreign currency has no rate.
 WITH days AS (
     SELECT CAST(d AS DATE) AS on_date
       FROM generate_series(TIMESTAMP '2018-01-01', TIMESTAMP '2018-12-31', INTERVAL 1 DAY) g(d)
@@ -16,7 +16,7 @@ f AS (
 ),
 r AS (
     SELECT f.on_date, f.currency_rk, count(r.currency_rk) AS covering,
-           arg_max_null(r.reduced_cource, r.data_actual_date) AS rate
+           count(r.reduced_cource) AS rates
       FROM f LEFT JOIN md_exchange_rate_d r
         ON r.currency_rk = f.currency_rk
        AND f.on_date BETWEEN r.data_actual_date AND COALESCE(r.data_actual_end_date, DATE '9999-12-31')
@@ -25,4 +25,4 @@ r AS (
 SELECT f.on_date, f.currency_rk, CASE WHEN r.covering = 0 THEN 'no_row' ELSE 'null_rate' END AS reason,
        CAST(f.accounts AS BIGINT) AS accounts
   FROM f JOIN r USING (on_date, currency_rk)
- WHERE r.rate IS NULL
+ WHERE r.rates = 0

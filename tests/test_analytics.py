@@ -1,10 +1,12 @@
 """Queries without reference SQL, checked against brute force, bounds or round trips."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
 import pytest
 
+from daybook.operators.forecast import turnover_forecast
 from daybook.plans import catalog
 from tests.compare import duckdb_connection, spark_rows
 from tests.conftest import data_dir
@@ -102,25 +104,36 @@ def test_anomaly_scores_cover_every_posting(spark, source, duck):
     assert scored.where("score < 0 OR score IS NULL").count() == 0
 
 
-def test_forecast_is_the_weekday_mean_of_the_history(spark, source):
-    fc = catalog.turnover_forecast_query(spark, source).collect()
-    assert len({r.on_date for r in fc}) == 31
-    typed = catalog.attach_account_version(
-        catalog.year_turnover(catalog.SourceTables(spark, source)), catalog.SourceTables(spark, source).accounts
-    ).toPandas()
-    ccy = max(typed.currency_rk.dropna().unique(), key=lambda c: (typed.currency_rk == c).sum())
-    import datetime as dt
-
-    import pandas as pd
-
-    hist = typed[(typed.currency_rk == ccy) & (typed.on_date >= dt.date(2018, 10, 9))]
-    daily = hist.groupby("on_date").debet_amount_rub.apply(lambda s: s.dropna().sum())
-    days = pd.date_range("2018-10-09", "2018-12-31").date
-    series = pd.Series([daily.get(d, 0) for d in days], index=days)
-    target = [r for r in fc if r.currency_rk == ccy and r.on_date == dt.date(2019, 1, 7)][0]
-    same_weekday = [float(v) for d, v in series.items() if d.weekday() == target.on_date.weekday()]
-    assert abs(float(target.debit_rub_forecast) - sum(same_weekday) / len(same_weekday)) < 1e-4
-    assert target.history_days == len(same_weekday)
+def test_forecast_beats_the_weekday_mean_on_held_out_weeks(spark, source):
+    tables = catalog.SourceTables(spark, source)
+    typed = catalog.attach_account_version(catalog.year_turnover(tables), tables.accounts).toPandas()
+    typed["amount"] = typed.debet_amount_rub.astype(float).fillna(0)
+    typed["currency_rk"] = typed.currency_rk.fillna(-1)
+    actual = typed.groupby(["currency_rk", "on_date"]).amount.sum().to_dict()
+    columns = ["on_date", "currency_rk", "debet_amount_rub", "credit_amount_rub"]
+    rows = spark.createDataFrame(
+        [(r.on_date, int(r.currency_rk), r.debet_amount_rub, r.credit_amount_rub) for r in typed.itertuples()],
+        "on_date date, currency_rk long, debet_amount_rub decimal(23,8), credit_amount_rub decimal(23,8)",
+    ).select(*columns)
+    missed = missed_by_mean = 0
+    for as_of in (dt.date(2018, 9, 16), dt.date(2018, 11, 15)):
+        for r in turnover_forecast(rows, as_of, horizon_days=31, history_days=250).collect():
+            same_weekday = [actual.get((r.currency_rk, r.on_date - dt.timedelta(weeks=k)), 0) for k in range(5, 36)]
+            truth = actual.get((r.currency_rk, r.on_date), 0)
+            missed += abs(float(r.debit_rub_forecast) - truth)
+            missed_by_mean += abs(sum(same_weekday) / len(same_weekday) - truth)
+    assert missed < 0.95 * missed_by_mean
+
+
+def test_forecast_knows_holidays_and_covers_each_day(spark, source):
+    rows = catalog.turnover_forecast_query(spark, source).collect()
+    assert len({r.on_date for r in rows}) == 31
+    assert len(rows) == len({(r.currency_rk, r.on_date) for r in rows})
+    total = Counter()
+    for r in rows:
+        total[r.on_date.day] += r.debit_rub_forecast
+    assert all(total[day] == 0 for day in (1, 2, 3, 4, 7, 8))
+    assert total[31] > 2 * total[17] > 0  # both are Thursdays
 
 
 def test_report_round_trip_is_exact(spark, source):
