@@ -130,6 +130,7 @@ from daybook.schemas import (
 )
 from daybook.sources.tables import SourceTables, scan_dates
 from daybook.sources.warehouse import Warehouse, ensure_checkpoint_dir
+from daybook.streaming.alerts import overdraft_alerts, stalled_runs, start_overdraft_alerts, start_stalled_runs
 from daybook.streaming.ledger_stream import start_audit_monitor, start_quarantine_streams, start_turnover_stream
 
 SCAN_START = YEAR_START.replace(month=3, day=1)
@@ -841,6 +842,22 @@ def streaming_audit_monitor_query(spark: SparkSession, source_dir: str) -> DataF
     return spark.read.parquet(table)
 
 
+def streaming_stalled_runs_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs without an end four hours after their start, from the run log read as a stream."""
+    warehouse = Warehouse.fresh(spark, "stream-stalled")
+    alerts = warehouse.extra_path("alerts", "stalled_runs")
+    start_stalled_runs(_src(spark, source_dir), alerts, warehouse.extra_path("_streams", "stalled")).awaitTermination()
+    return stalled_runs(spark, alerts)
+
+
+def streaming_overdrafts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that stay below zero for five days or more, kept current as postings stream in."""
+    warehouse = Warehouse.fresh(spark, "stream-overdrafts")
+    alerts, progress = warehouse.extra_path("alerts", "overdrafts"), warehouse.extra_path("_streams", "overdrafts")
+    start_overdraft_alerts(warehouse, _src(spark, source_dir), YEAR_START, YEAR_END, SEED_DATE, alerts, progress).awaitTermination()
+    return overdraft_alerts(spark, alerts)
+
+
 def ingest_ds_tables_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the six source tables with validation into a fresh warehouse."""
     warehouse = Warehouse.fresh(spark, "ingest")
