@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,19 +215,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHA
     tables give no rows. Items are searched in groups of about 8192, so the
     index sent to the executors is bounded however large the benchmark is.
     """
-    spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
-    groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
     docs, kind = texts_by_id(docs)
     schema = f"doc_id {kind}, item_id long, score double, question_overlap double, answer_overlap double"
     types = [("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap"))]
-    found = spark.createDataFrame([], schema)
-    for group in range(groups):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").collect()
-        index = Index.build([(r.item_id, r.text) for r in own if WORD.search(r.text)])
-        if not index.terms:
-            continue
-        shared = spark.sparkContext.broadcast(index)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for shared in shared_indexes(docs.sparkSession, items):
 
         def work(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
@@ -236,6 +229,35 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHA
     return found
 
 
+def shared_indexes(spark: SparkSession, items: DataFrame) -> Iterator[Broadcast]:
+    """An index for each group of items, sent to the executors."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
+    groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for group in range(groups):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").collect()
+        index = Index.build([(r.item_id, r.text) for r in own if WORD.search(r.text)])
+        if index.terms:
+            yield spark.sparkContext.broadcast(index)
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE, least_overlap: float = LEAST_OVERLAP) -> DataFrame:
+    """The rows of ``docs`` that hold none of the items, with all columns as they are.
+
+    Texts stay in the tasks that read them; nothing is joined.
+    """
+    for shared in shared_indexes(docs.sparkSession, items):
+
+        def work(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                numbered = pa.RecordBatch.from_arrays([pa.array(np.arange(batch.num_rows)), batch.column("text")], names=["doc_id", "text"])
+                clean = np.ones(batch.num_rows, bool)
+                clean[[leak["doc_id"] for leak in leaks_in(numbered, shared.value, least_share, least_overlap)]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(work, docs.schema)
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that each document of the corpus holds."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

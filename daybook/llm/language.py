@@ -9,7 +9,6 @@ to a blind guess than to the worst labelled texts of the language.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ WORST_SHARE = 0.001
 SPREAD_BITS = 3.0
 SCORE_CHARACTERS = 20
 MEMO_WORDS = 400_000
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -159,10 +159,11 @@ class Scorer:
         return np.add.reduceat(rows[coded.indices.to_numpy()], np.cumsum(sizes) - sizes)
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """Adds the best language, its cross-entropy in bits per character, a score and the characters scored."""
+def score_texts(docs: DataFrame, model: Model, with_text: bool = False) -> DataFrame:
+    """Adds the best language, its cross-entropy in bits per character, a score and the characters scored; drops the text unless asked."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = [f.name for f in docs.schema.fields if f.name != "text"]
+    carried = [f for f in docs.schema.fields if with_text or f.name != "text"]
+    names = [f.name for f in carried]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
@@ -180,7 +181,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 names=[*names, "lang_pred", "score", "bits", "letters"],
             )
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text")
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carried)
     return docs.mapInArrow(work, f"{kept}, lang_pred string, score double, bits double, letters long")
 
 
@@ -199,7 +200,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, calibration_rows:
     sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}  # a row per language
     if not sizes:
         return None, {}
-    place = F.abs(F.xxhash64("doc_id") % 1_000_000) / 1_000_000
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / F.lit(1 << 53)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 1.0 / n)])[F.col("lang")]
     picked = usable.withColumn("place", place).withColumn("share", share)
     sample = picked.where((F.col("place") < F.col("share") * sample_rows) | (F.col("share") * sample_rows > 0.5))
@@ -232,23 +233,34 @@ def in_held_out_part() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def identify(docs: DataFrame, *carried: str) -> DataFrame:
+def identify(docs: DataFrame, *carried: str, with_text: bool = False) -> DataFrame:
     """The language of every text: ``doc_id``, ``held_out``, ``lang_pred``, ``score``, ``rejected`` and more.
 
     Learns from the ``lang`` of three quarters of the rows and predicts from
     ``text`` alone. A null text, one without letters, and any text when no
     row has a label are ``und`` with score 0 and rejected. Equal texts get
     equal results; repeated rows are kept; an empty table gives no rows.
-    Columns named in ``carried`` are passed on.
+    Columns named in ``carried`` are passed on, and ``text`` if asked for.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", *carried)
     model, limits = train(docs.where(~F.coalesce(in_held_out_part(), F.lit(False))))
     rows = docs.select("doc_id", F.coalesce(in_held_out_part(), F.lit(False)).alias("held_out"), "text", *carried)
+    carried = (*carried, "text") if with_text else carried
     if model is None:
         return rows.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"), *carried)
     limit = F.create_map(*[F.lit(x) for item in limits.items() for x in item])[F.col("lang_pred")] if limits else F.lit(None).cast("double")
     rejected = (F.col("letters") == 0) | F.coalesce(excess_bits() > limit, F.lit(False))
-    return score_texts(rows, model).select("doc_id", "held_out", "lang_pred", "score", rejected.alias("rejected"), "bits", "letters", *carried)
+    return score_texts(rows, model, with_text).select("doc_id", "held_out", "lang_pred", "score", rejected.alias("rejected"), "bits", "letters", *carried)
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected, with all columns as they are.
+
+    Texts stay in the tasks that read them; nothing is joined.
+    """
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    rows = docs.select("doc_id", "text", "lang", others)
+    return identify(rows, "others", with_text=True).where("not rejected").select("text", "others.*").select(docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

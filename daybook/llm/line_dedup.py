@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.near_duplicates import FACTOR, mixed, powers, word_hashes
-from daybook.llm.shared import row_key, slices, stored, table, texts_by_id
+from daybook.llm.shared import passing_tables, row_key, slices, stored, table, texts_by_id
 
 LEAST_WORDS = 10
 INVERSE = np.uint64(pow(FACTOR, -1, 1 << 64))
@@ -175,21 +175,29 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     words, A-Z in lower case; those of ``least_words`` words or more also count
     as repeated when one word differs. Lines without words stay. Null and empty texts stay as they are; a text may become empty.
     Rows that repeat a ``doc_id`` count as one document; other columns pass
-    through; an empty table gives no rows.
+    through, but for one that is named ``lines_dropped`` already; an empty table
+    gives no rows.
     """
-    repeated = repeated_lines(docs, least_words).groupBy("doc_id").agg(F.collect_set("line").alias("_repeated"))
-    repeated = repeated.withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(repeated, F.col("doc_id") == F.col("_doc"), "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda _, k: ~F.array_contains("_repeated", k))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    dropped = F.coalesce(F.array_size("_repeated"), F.lit(0))
-    return joined.withColumns({"text": text, "lines_dropped": dropped}).drop("_doc", "_repeated")
+    with passing_tables(docs.sparkSession):
+        repeated = repeated_lines(docs, least_words).groupBy("doc_id").agg(F.collect_set("line").alias("repeated"))
+        repeated = stored(repeated, "repeated-lines", keep=True)
+    others = [c for c in docs.columns if c not in ("text", "lines_dropped")]
+    rows = docs.select("text", F.struct(*others).alias("others"))
+    joined = rows.join(repeated, F.col("others.doc_id") == F.col("doc_id"), "left")
+    kept = F.filter(F.split("text", "\n", -1), lambda _, k: ~F.array_contains("repeated", k))
+    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    columns = {c: F.col("others").getField(c) for c in others} | {"text": text}
+    dropped = F.coalesce(F.array_size("repeated"), F.lit(0)).alias("lines_dropped")
+    return joined.select(*[columns[c].alias(c) for c in docs.columns if c in columns], dropped)
 
 
 def each_line_once(docs: DataFrame) -> DataFrame:
     """``without_repeated_lines`` for a table just read from files; rows that share a ``doc_id`` or have none count one by one."""
-    keyed = docs.withColumns({"_id": F.col("doc_id"), "doc_id": row_key()})
-    return without_repeated_lines(keyed).withColumn("doc_id", F.col("_id")).select(*docs.columns, "lines_dropped")
+    others = [c for c in docs.columns if c not in ("text", "lines_dropped")]
+    keyed = docs.select(row_key().alias("doc_id"), "text", F.struct(*others).alias("document"))
+    once = without_repeated_lines(keyed)
+    columns = [F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns if c != "lines_dropped"]
+    return once.select(*columns, "lines_dropped")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.components import components
-from daybook.llm.shared import slices, stored, table, texts_by_id
+from daybook.llm.shared import passing_tables, slices, stored, table, texts_by_id
 
 LEVELS = 2
 BIT_WORDS = 8
@@ -249,18 +249,22 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     nothing. Repeated rows keep their number and share a component; a null
     ``doc_id`` never names a component of others; an empty table gives no rows.
     """
-    signed = stored(signatures(docs, words, percent), "near-signatures")
-    equal = ["n_shingles", "low", "high"]
-    some = signed.where("n_shingles > 0")
-    first = stored(some.groupBy(*equal).agg(F.min("doc_id").alias("first")), "near-first")
-    points = some.join(first.withColumnRenamed("first", "doc_id"), [*equal, "doc_id"]).withColumnRenamed("low", "point")
-    wanted = key_regions(points).select(F.col("point").alias("low")).distinct()
-    wanted = first.join(wanted, "low").select(F.col("first").alias("doc_id"))
-    texts = texts_by_id(docs)[0].join(wanted, "doc_id", "left_semi")
-    sets = stored(with_sets(texts, words).dropDuplicates(["point"]), "near-sets")
-    needed = F.ceil(F.size("shingles") * percent / 100).cast("int")
-    members = key_regions(sets.select("point", F.col("shingles").alias("keys"), needed.alias("needed")))
-    component = stored(components(links(members, sets, percent)).withColumnRenamed("node", "low"), "near-components")
+    spark, equal = docs.sparkSession, ["n_shingles", "low", "high"]
+    with passing_tables(spark):
+        described = stored(signatures(docs, words, percent), "near-signatures")
+        signed = stored(described.select("doc_id", *equal), "near-documents", keep=True)
+        first = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
+        first = stored(first, "near-first", keep=True)
+        points = described.join(first.withColumnRenamed("first", "doc_id"), [*equal, "doc_id"]).withColumnRenamed("low", "point")
+        wanted = key_regions(points).select(F.col("point").alias("low")).distinct()
+        wanted = stored(first.join(wanted, "low").select(F.col("first").alias("doc_id")), "near-wanted", keep=True)
+    with passing_tables(spark):
+        texts = texts_by_id(docs)[0].join(wanted, "doc_id", "left_semi")
+        sets = stored(with_sets(texts, words).dropDuplicates(["point"]), "near-sets")
+        needed = F.ceil(F.size("shingles") * percent / 100).cast("int")
+        members = key_regions(sets.select("point", F.col("shingles").alias("keys"), needed.alias("needed")))
+        component = components(links(members, sets, percent)).withColumnRenamed("node", "low")
+        component = stored(component, "near-components", keep=True)
     joined = first.join(component, "low")
     least = joined.groupBy("component").agg(F.min("first").alias("least"))
     named = first.join(joined.join(least, "component").select(*equal, "least"), equal, "left")

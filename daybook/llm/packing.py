@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.shared import slices, table
-from daybook.llm.tokens import tokenizer_of
+from daybook.llm.tokens import SLICE_BYTES, tokenizer_of
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 64 * 2048
@@ -105,7 +105,7 @@ def pack_documents(
         tokenizer = tokenizer_of(vocabulary)
         packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 36)
         end = end_id.to_bytes(4, "little")
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             ids, counts = tokenizer.encode(batch.column("text"))
             data, texts, at = memoryview(ids.astype("<u4").tobytes()), [], 0
             for doc, count in enumerate(counts.tolist()):

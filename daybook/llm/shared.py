@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +48,36 @@ def scratch(spark: SparkSession, name: str) -> str:
     return f"{shared_scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to shared storage and read back: cuts lineage and survives lost executors."""
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+    """``df`` written once to shared storage and read back: cuts lineage and survives lost executors.
+
+    Within :func:`passing_tables` it is deleted at the end, unless ``keep`` is set.
+    """
     path = scratch(df.sparkSession, name)
     df.write.parquet(path)
+    if not keep and _passing.get() is not None:
+        _passing.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside the block when it ends.
+
+    What is still read after the block must not depend on them.
+    """
+    token = _passing.set([])
+    try:
+        yield
+    finally:
+        for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, _passing.get()):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _passing.reset(token)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches of about ``size`` bytes of text, which bounds the memory of array work on texts.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.shared import open_input, open_output, scratch, slices, stored, table
-from daybook.llm.tokens import tokenizer_of
+from daybook.llm.tokens import SLICE_BYTES, tokenizer_of
 
 BLOCK = 1024
 FITTING_SHARE = 0.95
@@ -160,7 +160,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, writer = tokenizer_of(vocabulary), TaskContext.get().partitionId(), None
         uri = f"{path}/{part:06d}-{uuid.uuid4().hex}.pfor"
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             writer = writer or TokenFileWriter(uri)
             ids, counts = tokenizer.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id)

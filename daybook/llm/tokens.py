@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MEMO_WORDS = 400_000
+# Each slice of texts looks up its distinct words once, so larger ones take less time.
+SLICE_BYTES = 8 << 20
 END_MARKS = ".,;:!?"
 BLANK = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
 LOOSE_BLANK = rf"{BLANK} | {BLANK}|^ | $"
@@ -51,7 +53,8 @@ class WordTokenizer:
         plain = [w for w in words if not any(m in w for m in self.marks)]
         for start in range(0, len(plain), 500):
             part = plain[start : start + 500]
-            found = self.tokenizer.encode(mark.join(part) + mark, add_special_tokens=False).ids
+            # The quick form leaves out character offsets, which nobody needs here.
+            found = self.tokenizer.encode_batch_fast([mark.join(part) + mark], add_special_tokens=False)[0].ids
             ids = np.array(found, "<u4")
             ends = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
             begin = 0
