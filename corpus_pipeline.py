@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.decontamination import find_leaks
-from daybook.llm.language import identify
+from daybook.llm.decontamination import without_leaks
+from daybook.llm.language import in_known_language
 from daybook.llm.line_dedup import each_line_once
 from daybook.llm.near_duplicates import near_duplicate_components
 from daybook.llm.packing import pack_corpus
@@ -20,9 +20,7 @@ from daybook.llm.shared import row_key, stored, table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus is labelled with; others and texts without letters go."""
-    keyed = docs.withColumn("row", row_key())
-    rejected = identify(keyed, "row").where("rejected").select("row")
-    return keyed.join(rejected, "row", "left_anti").select(docs.columns)
+    return in_known_language(docs)
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,18 +32,15 @@ def first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, the document with the smallest id stays."""
-    keyed = docs.withColumn("row", row_key())
-    texts = keyed.select(F.col("row").alias("doc_id"), "text")
+    keyed = docs.select(row_key().alias("row"), F.struct(*docs.columns).alias("document"))
+    texts = keyed.select(F.col("row").alias("doc_id"), "document.text")
     copies = near_duplicate_components(texts, words=5, percent=80).where("component_id <> doc_id").select(F.col("doc_id").alias("row"))
-    return keyed.join(copies, "row", "left_anti").select(docs.columns)
+    return keyed.join(copies, "row", "left_anti").select("document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    keyed = docs.withColumn("row", row_key())
-    texts = keyed.select(F.col("row").alias("doc_id"), "text")
-    leaks = find_leaks(texts, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row")).distinct()
-    return keyed.join(leaks, "row", "left_anti").select(docs.columns)
+    return without_leaks(docs, table(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
