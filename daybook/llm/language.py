@@ -28,7 +28,7 @@ CALIBRATION_ROWS = 1500
 WORST_SHARE = 0.001
 SPREAD_BITS = 3.0
 SCORE_CHARACTERS = 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 LETTERS = regex.compile(r"\p{L}+")
 BASE = 0x9E3779B97F4A7C15
 

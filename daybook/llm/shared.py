@@ -92,6 +92,7 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = BYTES_PER_SLICE) -> It
             end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # the worker may run other stages next
 
 
 def ascii_lower(text) -> F.Column:

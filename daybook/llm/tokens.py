@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 # Each slice of texts looks up its distinct words once, so larger ones take less time.
 SLICE_BYTES = 8 << 20
 END_MARKS = ".,;:!?"
