@@ -43,6 +43,7 @@ from daybook.operators.activity import (
     top_counterparty_pairs,
 )
 from daybook.operators.checks import check_interval_overlap, check_primary_key, conform, union_all
+from daybook.operators.flows import circular_flows, onward_transfers
 from daybook.operators.forecast import turnover_forecast
 from daybook.operators.positions import (
     account_statement,
@@ -563,6 +564,18 @@ def account_components_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return account_components(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
 
 
+def circular_flows_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of accounts in which money can return to where it came from."""
+    ensure_checkpoint_dir(spark)
+    return circular_flows(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
+
+
+def onward_transfers_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sums that are passed on from account to account within three days at nearly the same amount."""
+    ensure_checkpoint_dir(spark)
+    return onward_transfers(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
+
+
 def posting_anomaly_scores_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual each posting of the year is for its two accounts."""
     src = _src(spark, source_dir)
