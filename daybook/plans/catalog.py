@@ -28,7 +28,9 @@ from daybook.operators.balances import (
 from daybook.operators.causes import reconciliation_causes
 from daybook.operators.histories import account_spans, balance_ageing, balance_events, balances_on
 from daybook.operators.legs import leg_totals, posting_legs
+from daybook.operators.breaks import turnover_breaks
 from daybook.operators.rates import rates_covering, rates_daily
+from daybook.operators.summaries import POSTING_SUMMARY, daily_summaries, period_answers
 from daybook.operators.turnover import daily_turnover, turnover_range
 from daybook.operators.versions import account_days, accounts_valid_at, attach_account_version
 from daybook.operators.activity import (
@@ -134,6 +136,8 @@ from daybook.sources.warehouse import Warehouse, ensure_checkpoint_dir
 from daybook.streaming.alerts import overdraft_alerts, stalled_runs, start_overdraft_alerts, start_stalled_runs
 from daybook.streaming.ledger_stream import start_audit_monitor, start_quarantine_streams, start_turnover_stream
 
+QUARTERS = [(first, last) for (first, _), (_, last) in zip(month_bounds()[::3], month_bounds()[2::3], strict=True)]
+ODD_PERIOD = (YEAR_START.replace(month=2, day=10), YEAR_START.replace(month=5, day=20))
 SCAN_START = YEAR_START.replace(month=3, day=1)
 SCAN_END = YEAR_START.replace(month=3, day=31)
 
@@ -548,6 +552,20 @@ def approx_amount_quantiles_query(spark: SparkSession, source_dir: str) -> DataF
     return approx_amount_quantiles(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
 
 
+def period_sketches_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active accounts and amount quantiles of several periods from stored daily summaries."""
+    warehouse = Warehouse.fresh(spark, "summaries")
+    summaries = daily_summaries(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
+    warehouse.replace_dates(summaries, POSTING_SUMMARY, YEAR_START, YEAR_END)
+    return period_answers(warehouse.read(POSTING_SUMMARY), [*QUARTERS, (YEAR_START, YEAR_END), ODD_PERIOD])
+
+
+def turnover_breaks_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day on which each account's turnover changes level for good."""
+    src = _src(spark, source_dir)
+    return turnover_breaks(account_days(src.accounts, YEAR_START, YEAR_END), year_turnover(src))
+
+
 def approx_hot_accounts_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts carrying at least one percent of the year's legs."""
     return approx_hot_accounts(_src(spark, source_dir).postings, YEAR_START, YEAR_END)

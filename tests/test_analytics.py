@@ -3,11 +3,16 @@
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
+from daybook.operators.breaks import turnover_breaks
 from daybook.operators.forecast import turnover_forecast
+from daybook.operators.summaries import POSTING_SUMMARY, daily_summaries, period_answers
 from daybook.plans import catalog
+from daybook.schemas import FT_POSTING_F
+from daybook.sources.warehouse import Warehouse
 from tests.compare import duckdb_connection, spark_rows
 from tests.conftest import data_dir
 
@@ -52,6 +57,40 @@ def test_approx_amount_quantiles_rank_error(spark, source, duck):
         assert xs[lo - 1] <= r.value <= xs[hi - 1]
 
 
+def test_period_sketches_lie_within_their_errors(spark, source, duck):
+    rows = catalog.period_sketches_query(spark, source).collect()
+    assert len(rows) == 6
+    for r in rows:
+        dated = f"BETWEEN DATE '{r.period_start}' AND DATE '{r.period_end}'"
+        [(accounts,)] = duck.sql(f"SELECT count(DISTINCT account_rk) FROM ({LEGS}) WHERE on_date {dated}").fetchall()
+        assert abs(r.approx_accounts - accounts) <= 0.05 * accounts
+        values = duck.sql(f"SELECT debet_amount FROM ft_posting_f WHERE oper_date {dated} AND debet_amount IS NOT NULL ORDER BY 1").fetchall()
+        n = len(values)
+        for q, value in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            low, high = max(math.floor((q - 0.01) * n), 1), min(math.ceil((q + 0.01) * n), n)
+            assert values[low - 1][0] <= value <= values[high - 1][0]
+
+
+def test_summaries_of_a_rerun_day_are_replaced(spark, scratch_dir):
+    warehouse, day = Warehouse(spark, scratch_dir), dt.date(2018, 5, 1)
+    one = Decimal(1)
+    for accounts in (range(2, 50), range(2, 5)):
+        posted = spark.createDataFrame([(day, 1, a, one, None) for a in accounts], FT_POSTING_F.schema)
+        warehouse.replace_dates(daily_summaries(posted, day, day), POSTING_SUMMARY, day, day)
+    periods = [(day, day), (day + dt.timedelta(days=1), day + dt.timedelta(days=9))]
+    found = {tuple(r) for r in period_answers(warehouse.read(POSTING_SUMMARY), periods).collect()}
+    assert found == {(*periods[0], 4.0, None, None, None), (*periods[1], 0.0, None, None, None)}
+
+
+def test_breaks_follow_their_laws(spark):
+    start = dt.date(2018, 1, 1)
+    series = {1: [5] * 100, 2: [5] * 60 + [500] + [5] * 39, 3: [5] * 40 + [9] * 60, 4: [7 * v for v in [5] * 40 + [9] * 60], 5: [1] * 20 + [9] * 30}
+    rows = [(a, start + dt.timedelta(days=k), Decimal(v), None) for a, own in series.items() for k, v in enumerate(own)]
+    turnover = spark.createDataFrame(rows, "account_rk long, on_date date, credit_amount_rub decimal(23,8), debet_amount_rub decimal(23,8)")
+    found = {r.account_rk: (r.on_date, round(r.level_before, 6), round(r.level_after, 6)) for r in turnover_breaks(turnover, turnover).collect()}
+    assert found == {3: (start + dt.timedelta(days=40), 5, 9), 4: (start + dt.timedelta(days=40), 35, 63)}
+
+
 def test_approx_hot_accounts_bounds(spark, source, duck):
     counts = dict(duck.sql(f"SELECT account_rk, count(*) FROM ({LEGS}) GROUP BY 1").fetchall())
     total = sum(counts.values())
