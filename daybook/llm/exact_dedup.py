@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.llm.shared import ascii_lower, scratch, stored, table
+from daybook.llm.shared import ascii_lower, scratch, stored
 
 # State lives in RocksDB on disk; many small stores must not each reserve space ahead.
 STATE_SETTINGS = {
