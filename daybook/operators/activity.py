@@ -13,8 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.sizing import broadcast_if_small
-from daybook.functions.skew import hot_keys, salted_join
+from daybook.functions.skew import salted_join
 from daybook.functions.temporal import as_date, month_start
 from daybook.operators.legs import posting_legs
 from daybook.sources.tables import scan_dates
@@ -183,6 +182,9 @@ def account_components(postings: DataFrame, start: dt.date, end: dt.date) -> Dat
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("account_rk", "component", "size")
 
+# How many legs of the usual kind every account is taken to have besides its own.
+PRIOR_LEGS = 5
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -204,60 +206,57 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(own)
 
 
+def account_profiles(legs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account of the legs: how many it has, size and spread of their amounts, and the intervals in which it is valid."""
+    amount = F.when(F.col("side") == "C", F.col("credit_amount")).otherwise(F.col("debet_amount"))
+    sizes = legs.select("account_rk", _log_size(amount).alias("size")).groupBy("account_rk")
+    usual = sizes.agg(
+        F.count(F.lit(1)).alias("legs"), F.count("size").alias("n"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance")
+    )
+    interval = F.struct(F.col("data_actual_date").alias("first_day"), F.col("data_actual_end_date").alias("last_day"))
+    return usual.join(accounts.groupBy("account_rk").agg(F.collect_list(interval).alias("valid")), "account_rk", "left")
+
+
 def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Score each posting by how far its amounts sit from its accounts' usual sizes.
 
-    For every account, the mean and standard deviation of log10(1 + |amount|)
-    over its legs in the range come exactly from partial sums. Each leg of a
-    posting gets a z-score against its own account; the score is the larger
-    absolute z-score, plus 3 when either account has no version in force on
-    the posting date. A NULL amount scores 0 on its side. Accounts that carry
-    a large share of all legs are salted in the joins back to the postings.
+    An account's usual size is the mean of log10(1 + |amount|) over its legs,
+    pulled towards that of all accounts as if it had ``PRIOR_LEGS`` more legs
+    of their kind; the same holds for the spread. So a first posting counts as
+    unusual when it would be unusual for the bank. Each leg gets its distance
+    in standard deviations; the score is the larger one, plus 3 when either
+    account has no version in force on the posting date. A NULL amount scores
+    0 on its side.
+
+    Postings are read twice: for the profiles, and to be scored. Accounts with
+    a large share of all legs are split in the joins.
     """
     rows = scan_dates(postings, "oper_date", start, end)
-    legs = posting_legs(rows)
-    amount = F.when(F.col("side") == "C", F.col("credit_amount")).otherwise(F.col("debet_amount"))
-    stats = (
-        legs.select("account_rk", _log_size(amount).alias("_x"))
-        .groupBy("account_rk")
-        .agg(F.avg("_x").alias("_mean"), F.stddev_pop("_x").alias("_sd"))
-    )
-    in_force = account_days_of(accounts, legs.select("account_rk", "on_date").distinct())
-
-    def with_side(df: DataFrame, acc_col: str, amount_col: str, p: str) -> DataFrame:
-        s = stats.select(F.col("account_rk").alias(acc_col), F.col("_mean").alias(f"_{p}_mean"), F.col("_sd").alias(f"_{p}_sd"))
-        active = in_force.select(F.col("account_rk").alias(acc_col), F.col("on_date").alias("oper_date"), F.lit(True).alias(f"_{p}_ok"))
-        z = F.when(
-            F.col(f"_{p}_sd") > 0, F.abs(_log_size(F.col(amount_col)) - F.col(f"_{p}_mean")) / F.col(f"_{p}_sd")
-        )
-        day = [acc_col, "oper_date"]
-        joined = salted_join(df, s, [acc_col], "left", hot=hot_keys(rows, [acc_col]))
-        return salted_join(joined, active, day, "left", hot=hot_keys(rows, day)).withColumn(f"{p}_z", F.coalesce(z, F.lit(0.0)))
-
-    scored = with_side(with_side(rows, "debet_account_rk", "debet_amount", "d"), "credit_account_rk", "credit_amount", "c")
-    inactive = F.when(F.col("_d_ok").isNull() | F.col("_c_ok").isNull(), F.lit(3.0)).otherwise(F.lit(0.0))
-    return scored.select(
-        "oper_date",
-        "credit_account_rk",
-        "debet_account_rk",
-        "credit_amount",
-        "debet_amount",
-        F.col("d_z").alias("debit_z"),
-        F.col("c_z").alias("credit_z"),
-        (F.greatest("d_z", "c_z") + inactive).alias("score"),
-    )
+    profiles = account_profiles(posting_legs(rows), accounts).checkpoint()
+    weighted = F.sum(F.col("n") * F.col("mean")), F.sum(F.col("n") * (F.col("variance") + F.col("mean") * F.col("mean")))
+    legs, n, total, squares = (v or 0 for v in profiles.agg(F.sum("legs"), F.sum("n"), *weighted).first())
+    mean = total / max(n, 1)
+    variance = max(squares / max(n, 1) - mean * mean, 0.0)
+    partitions = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = profiles.select("account_rk", F.ceil(F.col("legs") * 2 * partitions / max(legs, 1)).cast("int").alias("_salts")).where("_salts > 1")
+
+    own, more = F.coalesce("n", F.lit(0)), F.lit(float(PRIOR_LEGS))
+    off = F.coalesce(F.col("mean"), F.lit(mean)) - F.lit(mean)
+    spread = (own * F.coalesce("variance", F.lit(0.0)) + more * F.lit(variance) + own * more / (own + more) * off * off) / (own + more)
+    usual = profiles.select("account_rk", "valid", (F.lit(mean) + own * off / (own + more)).alias("usual"), F.sqrt(spread).alias("spread"))
+
+    def with_side(df: DataFrame, account: str, amount: str, side: str) -> DataFrame:
+        names = {"account_rk": account, "valid": f"{side}_valid", "usual": f"{side}_usual", "spread": f"{side}_spread"}
+        joined = salted_join(df, usual.withColumnsRenamed(names), [account], "left", hot=hot.withColumnRenamed("account_rk", account))
+        distance = F.try_divide(F.abs(_log_size(F.col(amount)) - F.col(f"{side}_usual")), F.col(f"{side}_spread"))
+        active = F.exists(f"{side}_valid", lambda v: F.col("oper_date").between(v["first_day"], v["last_day"]))
+        return joined.withColumns({f"{side}_z": F.coalesce(distance, F.lit(0.0)), f"{side}_active": F.coalesce(active, F.lit(False))})
+
+    scored = with_side(with_side(rows, "debet_account_rk", "debet_amount", "debit"), "credit_account_rk", "credit_amount", "credit")
+    inactive = F.when(F.col("debit_active") & F.col("credit_active"), F.lit(0.0)).otherwise(F.lit(3.0))
+    score = (F.greatest("debit_z", "credit_z") + inactive).alias("score")
+    return scored.select(*rows.columns, "debit_z", "credit_z", score)
 
 
 def _log_size(amount) -> F.Column:
     return F.log10(F.abs(amount).cast("double") + 1.0)
-
-
-def account_days_of(accounts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The (account_rk, on_date) pairs that have an account version in force."""
-    v = broadcast_if_small(
-        accounts.where(F.col("data_actual_date") <= F.col("data_actual_end_date")).select(
-            F.col("account_rk").alias("_acc"), F.col("data_actual_date").alias("_from"), F.col("data_actual_end_date").alias("_to")
-        )
-    )
-    cond = (F.col("account_rk") == F.col("_acc")) & (F.col("_from") <= F.col("on_date")) & (F.col("on_date") <= F.col("_to"))
-    return pairs.join(v, cond, "left_semi")

@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from daybook.operators.activity import posting_anomaly_scores
 from daybook.operators.breaks import turnover_breaks
 from daybook.operators.forecast import turnover_forecast
 from daybook.operators.summaries import POSTING_SUMMARY, daily_summaries, period_answers
 from daybook.plans import catalog
-from daybook.schemas import FT_POSTING_F
+from daybook.schemas import ASSET, FT_POSTING_F, MD_ACCOUNT_D
 from daybook.sources.warehouse import Warehouse
 from tests.compare import duckdb_connection, spark_rows
 from tests.conftest import data_dir
@@ -143,6 +144,24 @@ def test_anomaly_scores_cover_every_posting(spark, source, duck):
     assert scored.where("score < 0 OR score IS NULL").count() == 0
 
 
+def test_planted_outliers_score_highest(spark, scratch_dir):
+    spark.sparkContext.setCheckpointDir(scratch_dir)
+    day, amount = dt.date(2018, 5, 1), lambda v: Decimal(v)
+    # Made up: accounts 1 to 6 pay each other about 100, account 7 about a million; 8 and 9 post once.
+    usual = [(day, 1 + k % 6, 1 + (k + 1) % 6, amount(90 + k % 20), amount(90 + k % 20)) for k in range(300)]
+    usual += [(day, 7, 7, amount(10**6 + k), amount(10**6 + k)) for k in range(30)] + [(day, 8, 1, amount(95), amount(95))]
+    planted = [(day, 1, 2, amount(10**6), amount(10**6)), (day, 9, 3, amount(10**9), amount(100)), (day, 7, 7, amount(1), amount(1))]
+    unknown = (day, 1, 99, amount(100), amount(100))
+    versions = [(dt.date(2017, 1, 1), dt.date(2050, 12, 31), a, f"{a:020d}", ASSET, 1, "810") for a in range(1, 10)]
+    posted = spark.createDataFrame([*usual, *planted, unknown, (day, 1, 2, None, None)], FT_POSTING_F.schema)
+    scored = posting_anomaly_scores(posted, spark.createDataFrame(versions, MD_ACCOUNT_D.schema), day, day).collect()
+    assert len(scored) == len(usual) + 5
+    by_score = sorted(scored, key=lambda r: -r.score)
+    assert {tuple(r)[:5] for r in by_score[:4]} == {*planted, unknown}
+    assert by_score[4].score < 1.5
+    assert [r.score for r in scored if r.credit_amount is None] == [0]
+
+
 def test_forecast_beats_the_weekday_mean_on_held_out_weeks(spark, source):
     tables = catalog.SourceTables(spark, source)
     typed = catalog.attach_account_version(catalog.year_turnover(tables), tables.accounts).toPandas()
