@@ -10,22 +10,51 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 150_000
+MEMO_WORDS = 250_000
 # Each slice of texts looks up its distinct words once, so larger ones take less time.
 SLICE_BYTES = 8 << 20
 END_MARKS = ".,;:!?"
 BLANK = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
 LOOSE_BLANK = rf"{BLANK} | {BLANK}|^ | $"
+# Single line breaks between other characters than white space.
+LINES = re.compile(r" ?\S+(\n\S+)+")
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
+# Words of these letters alone pass every step before the byte-pair model as they are, but for their case.
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+PROBES = ("a", "Word", "LETTERS", "Élan", "straße", "überÄÖÜ")
 _loaded: dict[int, "WordTokenizer"] = {}
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves, the rest from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
+def parts_of(word: str) -> list[str]:
+    """Parts of a word that are encoded on their own: lines, and a run of end marks after a letter."""
+    out = []
+    lines = word.split("\n") if "\n" in word and LINES.fullmatch(word) else [word]
+    for k, line in enumerate(lines):
+        if k:
+            out.append("\n")
+        core = line.rstrip(END_MARKS)
+        # In lower case a letter may end with a mark of its own, as İ does.
+        out += [core, line[len(core) :]] if core != line and core[-1:].lower()[-1:].isalpha() else [line]
+    return out
+
+
 class WordTokenizer:
     """Encodes columns of texts; nulls count as empty texts."""
 
@@ -42,13 +71,24 @@ class WordTokenizer:
         self.by_word = '"ByteLevel"' in kind and '"add_prefix_space": true' not in kind and bool(self.marks)
         self.memo: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.lower = '"Lowercase"' in json.dumps(config.get("normalizer"))
+        self.direct = all(self._plain(self.lead + w) == self._one(self.lead + w) for w in PROBES)
+
+    def _plain(self, word: str) -> bytes:
+        """The ids of a ``PLAIN_WORD`` straight from the byte-pair model, which takes half the time."""
+        word = word.lower() if self.lower else word
+        return array("I", [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
 
     def _one(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, set apart by a token that none of them holds."""
+        """Encode new words: plain ones one by one, others in one call, set apart by a token that none of them holds."""
+        if self.direct:
+            self.memo.update((w, self._plain(w)) for w in words if PLAIN_WORD.fullmatch(w))
+            words = [w for w in words if w not in self.memo]
         mark = self.marks[0]
         plain = [w for w in words if not any(m in w for m in self.marks)]
         for start in range(0, len(plain), 500):
@@ -75,12 +115,9 @@ class WordTokenizer:
             memo.update((w, self.older[w]) for w in new if w in self.older)
             new = [w for w in new if w not in memo]
         if new:
-            # A run of end marks after a letter is a pre-token of its own.
-            ends = {w: c for w in new if (c := w.rstrip(END_MARKS)) != w and c[-1:].isalpha()}
-            parts = {w for w in new if w not in ends} | set(ends.values()) | {w[len(c) :] for w, c in ends.items()}
-            self._learn([w for w in parts if w not in memo])
-            for word, core in ends.items():
-                memo[word] = memo[core] + memo[word[len(core) :]]
+            parts = {w: parts_of(w) for w in new}
+            self._learn([p for p in {p for own in parts.values() for p in own} if p not in memo])
+            memo.update((w, b"".join([memo[p] for p in own])) for w, own in parts.items() if len(own) > 1)
         return [memo[w] for w in words]
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
