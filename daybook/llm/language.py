@@ -140,7 +140,7 @@ class Scorer:
         if len(self.row) + len(new) > MEMO_WORDS:
             self.row, self.rows, new = {}, self.rows[:0], chunks
         if new:
-            words = [LETTERS.findall(c) for c in new]
+            words = [[c] if c.isalpha() else LETTERS.findall(c) for c in new]
             scores = np.zeros((len(new), self.rows.shape[1]))
             flat = [w for each in words for w in each]
             if flat:

@@ -17,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_WORDS = 250_000
+MEMO_WORDS = 100_000
 # Each slice of texts looks up its distinct words once, so larger ones take less time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 END_MARKS = ".,;:!?"
 BLANK = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
 LOOSE_BLANK = rf"{BLANK} | {BLANK}|^ | $"
