@@ -47,6 +47,7 @@ from daybook.operators.activity import (
 from daybook.operators.checks import check_interval_overlap, check_primary_key, conform, union_all
 from daybook.operators.flows import circular_flows, onward_transfers
 from daybook.operators.forecast import turnover_forecast
+from daybook.operators.influence import account_influence, money_flows
 from daybook.operators.positions import (
     account_statement,
     average_daily_balance,
@@ -61,6 +62,8 @@ from daybook.operators.positions import (
     red_balances,
     revaluation_gap,
 )
+from daybook.operators.revaluation import exchange_results
+from daybook.operators.twins import account_twins
 from daybook.operators.quality import (
     account_ledger_orphans,
     accounts_on,
@@ -118,11 +121,13 @@ from daybook.plans.jobs import (
     run_days,
     store_balances,
     store_report,
+    store_revaluation,
     store_seed,
     store_turnover,
 )
 from daybook.schemas import (
     DM_ACCOUNT_BALANCE_F,
+    DM_ACCOUNT_REVALUATION_F,
     DM_ACCOUNT_TURNOVER_F,
     DM_F101_ROUND_F,
     DM_F101_ROUND_F_V2,
@@ -594,6 +599,21 @@ def onward_transfers_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return onward_transfers(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
 
 
+def account_influence_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the year's money flow ends up passing through each account."""
+    ensure_checkpoint_dir(spark)
+    src = _src(spark, source_dir)
+    year = scan_dates(src.postings, "oper_date", YEAR_START, YEAR_END)
+    either = year.select(F.explode(F.array("debet_account_rk", "credit_account_rk")).alias("account_rk")).where("account_rk is not null")
+    return account_influence(either, money_flows(src.postings, src.accounts, src.rates, YEAR_START, YEAR_END))
+
+
+def account_twins_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of accounts whose daily turnover of the year moves together."""
+    ensure_checkpoint_dir(spark)
+    return account_twins(year_turnover(_src(spark, source_dir)), YEAR_START, YEAR_END)
+
+
 def posting_anomaly_scores_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """How unusual each posting of the year is for its two accounts."""
     ensure_checkpoint_dir(spark)
@@ -611,6 +631,16 @@ def turnover_forecast_query(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------- balance views
 
 
+def revaluation_run_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the year's balances at each day's rate and return the exchange gain per day and currency."""
+    warehouse = Warehouse.fresh(spark, "revaluation")
+    src = _src(spark, source_dir)
+    store_seed(warehouse, src, SEED_DATE)
+    store_turnover(warehouse, src, YEAR_START, YEAR_END)
+    store_revaluation(warehouse, src, YEAR_START, YEAR_END, SEED_DATE)
+    return exchange_results(warehouse.read(DM_ACCOUNT_REVALUATION_F))
+
+
 def balance_restarts_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account-days whose balance restarts from zero, with the reason."""
     return balance_restarts(year_balance_chains(_src(spark, source_dir)))

@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.temporal import as_date, day_range
-from daybook.operators.balances import balance_range, seed_balances
+from daybook.operators.balances import balance_chains, balance_range, seed_balances
 from daybook.operators.checks import check_interval_overlap, union_all
+from daybook.operators.rates import rates_covering
+from daybook.operators.revaluation import revalued_balances
 from daybook.operators.turnover import turnover_range
 from daybook.plans.audit_log import AuditedRun
-from daybook.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, ETL_LOG, TableSpec
+from daybook.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_REVALUATION_F, DM_ACCOUNT_TURNOVER_F, ETL_LOG, TableSpec
 from daybook.sources.tables import SourceTables
 from daybook.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 TURNOVER_PROCESS = "fill_account_turnover_f"
 BALANCE_PROCESS = "fill_account_balance_f"
+REVALUATION_PROCESS = "fill_account_revaluation_f"
 
 # Called with (process, start, end) after START is logged and before the write.
 WriteHook = Callable[[str, dt.date, dt.date], None]
@@ -115,6 +118,20 @@ def store_balances(
     return audited_write(warehouse, BALANCE_PROCESS, DM_ACCOUNT_BALANCE_F, df, start, end, before_write=before_write)
 
 
+def store_revaluation(warehouse: Warehouse, src: SourceTables, start: dt.date, end: dt.date, seed_date: dt.date) -> dict[dt.date, int]:
+    """Revalue the balances of [start, end] at each day's rate and store them.
+
+    Balances are followed from the stored opening of ``seed_date`` and the
+    stored turnover since, so both must be there; only [start, end] is replaced.
+    """
+    first = seed_date + dt.timedelta(days=1)
+    opening = warehouse.read(DM_ACCOUNT_BALANCE_F).where(F.col("on_date") == as_date(seed_date))
+    turnover = warehouse.read(DM_ACCOUNT_TURNOVER_F).where(F.col("on_date").between(as_date(first), as_date(end)))
+    chains = balance_chains(src.accounts, opening, turnover, first, end)
+    revalued = revalued_balances(chains, rates_covering(src.rates, first, end), first)
+    return audited_write(warehouse, REVALUATION_PROCESS, DM_ACCOUNT_REVALUATION_F, revalued, start, end)
+
+
 def version_overlaps(src: SourceTables) -> DataFrame:
     """Overlapping versions in the account and rate dimensions."""
     return union_all(

@@ -188,6 +188,22 @@ DM_ACCOUNT_BALANCE_F = TableSpec(
     date_column="on_date",
 )
 
+# Written by the revaluation job alone, so not among the tables that every warehouse starts with.
+DM_ACCOUNT_REVALUATION_F = TableSpec(
+    "dm",
+    "dm_account_revaluation_f",
+    _struct(
+        ("on_date", T.DateType()),
+        ("account_rk", T.LongType()),
+        ("currency_rk", T.LongType()),
+        ("char_type", T.StringType()),
+        ("balance_out", MONEY),
+        ("revalued_rub", MONEY),
+        ("change_rub", T.DecimalType(25, 8)),
+    ),
+    date_column="on_date",
+)
+
 _F101_MEASURES = [
     f"{measure}_{suffix}"
     for measure in ("balance_in", "turn_deb", "turn_cre", "balance_out")
