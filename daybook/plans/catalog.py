@@ -45,6 +45,7 @@ from daybook.operators.activity import (
     top_counterparty_pairs,
 )
 from daybook.operators.checks import check_interval_overlap, check_primary_key, conform, union_all
+from daybook.operators.communities import account_communities, trading_pairs
 from daybook.operators.flows import circular_flows, onward_transfers
 from daybook.operators.forecast import turnover_forecast
 from daybook.operators.influence import account_influence, money_flows
@@ -599,6 +600,12 @@ def onward_transfers_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return onward_transfers(_src(spark, source_dir).postings, YEAR_START, YEAR_END)
 
 
+def account_communities_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of accounts that mostly trade among themselves."""
+    ensure_checkpoint_dir(spark)
+    return account_communities(trading_pairs(_src(spark, source_dir).postings, YEAR_START, YEAR_END))
+
+
 def account_influence_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of the year's money flow ends up passing through each account."""
     ensure_checkpoint_dir(spark)
