@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.sources.tables import scan_dates
 
+LEAST_GAIN = 0.001  # a rating is better from this much on; ratings lie below 1
 PATIENCE = 2  # rounds without a better rating before moves end
 
 
@@ -59,7 +60,7 @@ def moved_together(edges: DataFrame) -> tuple[DataFrame, float]:
         choice = choice.checkpoint()
         inside, expected = choice.agg(F.sum("inside"), F.sum("expected")).first()
         rating = ((inside or 0.0) + within) / total - (expected or 0.0) / total**2
-        if rating > best_rating + 1e-9:
+        if rating > best_rating + LEAST_GAIN:
             best, best_rating, since = choice.select("node", F.col("own").alias("community")), rating, 0
         else:
             since += 1
@@ -83,7 +84,7 @@ def account_communities(pairs: DataFrame) -> DataFrame:
     merged = edges
     while True:
         moved, new_rating = moved_together(merged)
-        if new_rating <= rating + 1e-9:
+        if new_rating <= rating + LEAST_GAIN:
             break
         rating = new_rating
         moved = moved.checkpoint()
