@@ -1,7 +1,8 @@
 """Secrets in texts, judged by who else holds them.
 
-A value that many owners hold is an example copied from documentation; one
-that a single owner holds looks live. Patterns find candidates, their hashes
+A value that many owners hold, or that a few hold in very many repositories,
+is an example copied from documentation; one that a single owner holds looks
+live, however often that owner has copied it. Patterns find candidates, their hashes
 are counted over the whole corpus by distinct repositories and owners, and
 the counts decide. Values themselves are never written, only their hashes.
 """
@@ -23,6 +24,7 @@ KINDS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 100
 
 
 def _candidates(text: Column, found: Column, pattern: str, group: int) -> Column:
@@ -44,14 +46,19 @@ def _candidates(text: Column, found: Column, pattern: str, group: int) -> Column
 
 
 def find_secrets(
-    docs: DataFrame, owner_column: str = "source", repository_column: str = "doc_id", example_owners: int = EXAMPLE_OWNERS
+    docs: DataFrame,
+    owner_column: str = "source",
+    repository_column: str = "doc_id",
+    example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with a row number, and the secrets found in them.
 
     Findings have ``row``, ``kind``, ``start`` and ``end`` (in characters,
     end exclusive), the secret's hash, in how many ``repositories`` and with
     how many ``owners`` it occurs, and ``verdict``: ``example`` with at least
-    ``example_owners`` owners, else ``live``. Keyword, access-key and hex
+    ``example_owners`` owners, or with several owners and at least
+    ``example_repositories`` repositories, else ``live``. Keyword, access-key and hex
     matches are always listed; other long mixed strings only when live. A
     null text has no findings; a null owner counts as one owner; repeated
     rows are searched one by one.
@@ -94,7 +101,8 @@ def find_secrets(
     held = spans.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("_one"))
     held = held.groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     held = held.groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
-    verdict = F.when(F.col("owners") >= example_owners, F.lit("example")).otherwise(F.lit("live"))
+    copied = (F.col("owners") >= example_owners) | ((F.col("owners") > 1) & (F.col("repositories") >= example_repositories))
+    verdict = F.when(copied, F.lit("example")).otherwise(F.lit("live"))
     judged = spans.join(held, "secret").withColumn("verdict", verdict)
     judged = judged.where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live"))
     return scanned.select("row", "doc_id"), judged
