@@ -3,7 +3,8 @@
 Comparing all pairs of accounts is out of reach, so series are hashed: the
 side of a random plane on which a series lies agrees for two series the more
 often, the higher their correlation. Accounts that agree on all planes of a
-group are candidates; their exact correlation decides.
+group meet in one task, which compares them exactly. Few planes make large
+meetings but need few groups, so each series is sent only a few times.
 """
 
 from __future__ import annotations
@@ -17,26 +18,42 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.temporal import as_date
+
 LEAST_DAYS = 20
 LEAST_CORRELATION = 0.8
-MISSED = 0.02  # share of pairs at the least correlation that no group of planes may bring together
+MISSED = 0.01  # share of pairs at the least correlation that no group of planes may bring together
+MEETING = 8192  # accounts that meet if the planes divide them evenly
+ROWS_AT_ONCE = 2048
+PAIRS_AT_ONCE = 16384
 
 
-def turnover_series(turnover: DataFrame) -> DataFrame:
-    """``account_rk``, the days with gross rouble turnover above 0 and ln(1 + turnover) on each, for accounts with enough such days."""
+def turnover_series(turnover: DataFrame, start: dt.date) -> DataFrame:
+    """``account_rk``, the days since ``start`` with gross rouble turnover above 0 and ln(1 + turnover) on each, for accounts with enough such days."""
     gross = F.coalesce("credit_amount_rub", F.lit(0)) + F.coalesce("debet_amount_rub", F.lit(0))
-    active = turnover.select("account_rk", "on_date", F.log1p(gross.cast("double")).alias("size"), gross.alias("gross")).where("gross > 0")
-    series = active.groupBy("account_rk").agg(F.collect_list("on_date").alias("days"), F.collect_list("size").alias("sizes"))
-    return series.where(F.size("days") >= LEAST_DAYS)
+    day = F.datediff("on_date", as_date(start)).cast("short")
+    active = turnover.select("account_rk", day.alias("day"), F.log1p(gross.cast("double")).alias("size"), gross.alias("gross")).where("gross > 0")
+    series = active.groupBy("account_rk").agg(F.collect_list(F.struct("day", "size")).alias("series"))
+    return series.where(F.size("series") >= LEAST_DAYS).select("account_rk", F.col("series.day").alias("days"), F.col("series.size").alias("sizes"))
 
 
 def planes_for(accounts: int) -> tuple[int, int]:
-    """Planes in a group, so that unlike accounts rarely meet, and groups, so that few twins are missed."""
+    """Planes in a group, so that about ``MEETING`` accounts meet, and groups, so that few twins are missed."""
     agree = 1 - math.acos(LEAST_CORRELATION) / math.pi
-    planes = max(4, math.ceil(math.log2(max(accounts, 2))))
+    planes = min(15, max(4, math.ceil(math.log2(max(accounts, 1) / MEETING))))
     return planes, math.ceil(math.log(MISSED) / math.log1p(-(agree**planes)))
 
 
+def centred(rows: pd.DataFrame, length: int) -> np.ndarray:
+    """Each row's series over all days with mean 0 and length 1, so that products are correlations; 0 if it is constant."""
+    values = np.zeros((len(rows), length))
+    values[np.repeat(np.arange(len(rows)), rows["days"].str.len()), np.concatenate(rows["days"].to_numpy())] = np.concatenate(rows["sizes"].to_numpy())
+    constant = np.ptp(values, axis=1) == 0
+    values -= values.mean(axis=1, keepdims=True)
+    values[constant] = 0
+    return values / np.where(constant, 1, np.linalg.norm(values, axis=1))[:, None]
+
+
 def account_twins(turnover: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Pairs of accounts with a correlation of at least ``LEAST_CORRELATION`` over all days of the range.
 
@@ -44,40 +61,35 @@ def account_twins(turnover: DataFrame, start: dt.date, end: dt.date) -> DataFram
     constant series have none. Needs a checkpoint folder.
     """
     length = (end - start).days + 1
-    series = turnover_series(turnover).checkpoint()
+    series = turnover_series(turnover, start).checkpoint()
     planes, groups = planes_for(series.count())
-    words = math.ceil(planes * groups / 64)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sides = np.random.default_rng(7).standard_normal((length, planes * groups)).astype(np.float32)
-        weights = 1 << np.arange(planes, dtype=np.int64)
+        weights = 1 << np.arange(planes)
         for batch in batches:
-            if batch.empty:
-                continue
-            values = np.zeros((len(batch), length))
-            for row, days, sizes in zip(values, batch["days"], batch["sizes"], strict=True):
-                row[(np.array(days, "datetime64[D]") - np.datetime64(start)).astype(int)] = sizes
-            varied = np.ptp(values, axis=1) > 0
-            values = values[varied] - values[varied].mean(axis=1, keepdims=True)
-            values /= np.linalg.norm(values, axis=1, keepdims=True)
-            above = values.astype(np.float32) @ sides > 0
-            keys = above.reshape(len(values), groups, planes) @ weights
-            packed = np.packbits(np.pad(above, ((0, 0), (0, words * 64 - above.shape[1]))), axis=1).view(np.int64)
-            yield pd.DataFrame({"account_rk": batch["account_rk"][varied].to_numpy(), "series": list(values), "keys": list(keys), "sides": list(packed)})
-
-    known = series.mapInPandas(hashed, "account_rk long, series array<double>, keys array<long>, sides array<long>").checkpoint()
-    met = known.select("account_rk", "sides", F.posexplode("keys").alias("group", "key"))
-    left = met.select("group", "key", F.col("account_rk").alias("account_a"), F.col("sides").alias("sides_a"))
-    right = met.select("group", "key", F.col("account_rk").alias("account_b"), F.col("sides").alias("sides_b"))
-    # Most chance meetings differ on far more planes than twins do; five standard deviations are allowed for.
-    apart = F.aggregate(F.zip_with("sides_a", "sides_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
-    differ, tried = math.acos(LEAST_CORRELATION) / math.pi, planes * groups
-    most = differ * tried + 5 * math.sqrt(tried * differ * (1 - differ))
-    pairs = left.join(right, ["group", "key"]).where("account_a < account_b").where(apart <= most).select("account_a", "account_b").distinct()
-
-    def side(name: str) -> DataFrame:
-        return known.select(F.col("account_rk").alias(f"account_{name}"), F.col("series").alias(f"series_{name}"))
-
-    product = F.aggregate(F.zip_with("series_a", "series_b", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-    compared = pairs.join(side("a"), "account_a").join(side("b"), "account_b")
-    return compared.select("account_a", "account_b", product.alias("correlation")).where(F.col("correlation") >= LEAST_CORRELATION)
+            if not batch.empty:
+                above = centred(batch, length).astype(np.float32) @ sides > 0
+                keys = above.reshape(len(batch), groups, planes) @ weights
+                yield batch.assign(keys=list(keys.astype(np.int16)))
+
+    def compared(met: pd.DataFrame) -> pd.DataFrame:
+        met = met.sort_values("account_rk")
+        accounts, values = met["account_rk"].to_numpy(), centred(met, length)
+        # Accounts that agree in an earlier group, too, are compared there.
+        earlier = np.stack(met["keys"].to_numpy())[:, : met["group"].iloc[0]]
+        rough = values.astype(np.float32)
+        found = [(accounts[:0], accounts[:0], np.zeros(0))]
+        for first in range(0, len(met), ROWS_AT_ONCE):
+            near = rough[first : first + ROWS_AT_ONCE] @ rough[first:].T >= LEAST_CORRELATION - 1e-4
+            pairs = np.argwhere(np.triu(near, 1)) + first
+            for lo in range(0, len(pairs), PAIRS_AT_ONCE):
+                a, b = pairs[lo : lo + PAIRS_AT_ONCE].T
+                correlation = np.einsum("ij,ij->i", values[a], values[b])
+                twins = (correlation >= LEAST_CORRELATION) & ~(earlier[a] == earlier[b]).any(axis=1)
+                found.append((accounts[a[twins]], accounts[b[twins]], correlation[twins]))
+        return pd.DataFrame(dict(zip(("account_a", "account_b", "correlation"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    known = series.mapInPandas(hashed, "account_rk long, days array<short>, sizes array<double>, keys array<short>")
+    meetings = known.select("*", F.posexplode("keys").alias("group", "key")).groupBy("group", "key")
+    return meetings.applyInPandas(compared, "account_a long, account_b long, correlation double")

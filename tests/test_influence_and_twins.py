@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from daybook.operators.influence import account_influence, money_flows
-from daybook.operators.twins import account_twins
+from daybook.operators.twins import account_twins, planes_for
 from daybook.plans.jobs import store_revaluation, store_seed, store_turnover
 from daybook.schemas import DM_ACCOUNT_REVALUATION_F, FT_POSTING_F
 from daybook.sources.warehouse import Warehouse
@@ -88,11 +88,18 @@ def test_twins_equal_all_pairs(spark):
     names = sorted(series)
     exact = np.corrcoef([series[n] for n in names])
     twins = {(names[i], names[j]): exact[i, j] for i, j in zip(*np.nonzero(np.triu(exact, 1) >= 0.8), strict=True)}
-    found = {(r.account_a, r.account_b): r.correlation for r in account_twins(turnover, START, END).collect()}
+    rows = account_twins(turnover, START, END).collect()
+    found = {(r.account_a, r.account_b): r.correlation for r in rows}
+    assert len(rows) == len(found)
     assert len(twins) > 50 and found.keys() <= twins.keys() and len(found) >= 0.9 * len(twins)
     assert all(twins[pair] == pytest.approx(value) for pair, value in found.items())
 
 
+@pytest.mark.parametrize("accounts, most", [(5_000, 10), (500_000, 20), (3_000_000, 40)])
+def test_each_series_is_sent_a_few_times_only(accounts, most):
+    assert planes_for(accounts)[1] <= most
+
+
 class Source:
     def __init__(self, spark):
         self.accounts, self.rates = ledger.accounts(spark), ledger.rates(spark)
