@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.schemas import FT_POSTING_F
@@ -19,6 +19,17 @@ from daybook.sources.tables import scan_dates
 
 ONWARD_DAYS = 3
 ONWARD_PERCENT = 1
+BAND = 1.5  # the highest amount of a band over its lowest
+
+
+def amount_band(amount: Column) -> Column:
+    return F.floor(F.ln(amount) / math.log(BAND))
+
+
+def bands_asked(amount: Column) -> Column:
+    """The bands with all amounts that are near enough to ``amount``: mostly one, two near the edge of a band."""
+    reach = 2 * ONWARD_PERCENT / 100
+    return F.sequence(amount_band(amount.cast("double") * (1 - reach)), amount_band(amount.cast("double") * (1 + reach)))
 
 
 def reached_backwards(edges: DataFrame, reached: DataFrame) -> DataFrame:
@@ -90,26 +101,27 @@ def best_continuations(postings: DataFrame) -> DataFrame:
     """``id`` of each distinct posting with a continuation, and ``next``, the ``id`` of its best one.
 
     Which continuation is best depends on account, day and amount alone, so
-    each such combination asks once. Amounts are put in bands a little wider
-    than the tolerance; within a band, account and day, the best is the next
-    lower or the next higher amount.
+    each such combination asks once. Amounts are put in bands much wider than
+    the tolerance, so that most ask in one band only; within a band, account
+    and day, the best is the next lower or the next higher amount.
     """
-    width = math.log1p(2 * ONWARD_PERCENT / 100)
-    band = lambda amount: F.floor(F.ln(amount.cast("double")) / width)
     asked = postings.select(F.col("credit_account_rk").alias("account"), F.col("oper_date").alias("paid"), F.col("credit_amount").alias("amount")).distinct()
-    days = F.explode(F.transform(F.sequence(F.lit(1), F.lit(ONWARD_DAYS)), lambda d: F.date_add("paid", d.cast("int")))).alias("day")
-    bands = F.explode(F.sequence(band(F.col("amount")) - 1, band(F.col("amount")) + 1)).alias("band")
+    bands = F.explode(bands_asked(F.col("amount"))).alias("band")
     none = F.lit(None).cast("struct<credit_account_rk:bigint,credit_amount:decimal(23,8),id:bigint>")
-    asking = asked.select("account", "amount", "paid", days).select("*", bands, none.alias("target"))
-    offered = postings.groupBy(F.col("debet_account_rk").alias("account"), F.col("debet_amount").alias("amount"), F.col("oper_date").alias("day"))
-    offered = offered.agg(F.min(F.struct("credit_account_rk", "credit_amount", "id")).alias("target"))
-    offered = offered.select("account", "amount", F.lit(None).cast("date").alias("paid"), "day", band(F.col("amount")).alias("band"), "target")
+    asking = asked.select("account", "amount", "paid", F.lit(None).cast("date").alias("offered"), bands, none.alias("target"))
+    offers = postings.groupBy(F.col("debet_account_rk").alias("account"), F.col("debet_amount").alias("amount"), F.col("oper_date").alias("offered"))
+    offers = offers.agg(F.min(F.struct("credit_account_rk", "credit_amount", "id")).alias("target"))
+    offers = offers.select("account", "amount", F.lit(None).cast("date").alias("paid"), "offered", amount_band(F.col("amount").cast("double")).alias("band"), "target")
+    # Each asks on several days, but is shuffled once.
+    asked_days = F.transform(F.sequence(F.lit(1), F.lit(ONWARD_DAYS)), lambda d: F.date_add("paid", d.cast("int")))
+    days = F.explode(F.when(F.col("paid").isNull(), F.array("offered")).otherwise(asked_days)).alias("day")
+    both = asking.unionByName(offers).repartition("account", "band").select("account", "amount", "paid", "band", "target", days)
 
     by_amount = Window.partitionBy("account", "day", "band").orderBy("amount")
     offer = F.when(F.col("target").isNotNull(), F.struct("amount", "target"))
     lower = F.last(offer, ignorenulls=True).over(by_amount.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     higher = F.first(offer, ignorenulls=True).over(by_amount.rangeBetween(Window.currentRow, Window.unboundedFollowing))
-    near = asking.unionByName(offered).select("*", F.array(lower, higher).alias("offers")).where("paid is not null")
+    near = both.select("*", F.array(lower, higher).alias("offers")).where("paid is not null")
     near = near.select("account", "amount", "paid", "day", F.explode("offers").alias("offer")).where("offer is not null")
     gap = F.abs(F.col("offer.amount") - F.col("amount"))
     near = near.withColumn("gap", gap).where(F.col("gap") * 100 <= F.col("amount") * ONWARD_PERCENT)

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.operators.flows import circular_flows, onward_transfers
+from daybook.operators.flows import bands_asked, circular_flows, onward_transfers
 from daybook.schemas import FT_POSTING_F
 
 START, END = dt.date(2018, 1, 1), dt.date(2018, 12, 31)
@@ -82,3 +83,8 @@ def test_onward_transfers_equal_a_search_of_all_pairs(spark, seed, accounts):
     found = Counter(tuple(r) for r in onward_transfers(spark.createDataFrame(rows, FT_POSTING_F.schema), START, END).collect())
     assert found == expected
     assert max(r[5] for r in expected) > 3
+
+
+def test_most_amounts_ask_in_one_band(spark):
+    amounts = spark.range(1, 10_001).select((F.col("id") * 7).cast("decimal(23,8)").alias("amount"))
+    assert amounts.select(F.sum(F.size(bands_asked(F.col("amount"))))).first()[0] < 12_000
