@@ -47,6 +47,29 @@ def test_influence_solves_its_equations(spark, seed, accounts, count):
     assert sum(found.values()) == pytest.approx(1)
 
 
+def test_rounds_leave_the_pairs_where_they_are(spark, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noted(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    pairs = spark.range(600).selectExpr("id % 30 src", "(id % 30 + 1 + id div 30) % 30 dst", "1D + id % 7 flow")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large ledgers
+    try:
+        account_influence(spark.range(30).withColumnRenamed("id", "account_rk"), pairs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rounds = [plan for plan in plans if "share" in plan]
+    assert len(rounds) > 2
+    for plan in rounds:
+        # What stands between the join by payer and the kept pairs that it reads.
+        steps = plan.partition("Join [src")[2].partition("InMemoryTableScan")
+        assert steps[1] and "Exchange" not in steps[0]
+
+
 def test_influence_of_no_accounts_is_empty(spark):
     none = spark.createDataFrame([], "src long, dst long, flow double")
     assert account_influence(spark.createDataFrame([], "account_rk long"), none).isEmpty()
