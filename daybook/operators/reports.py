@@ -77,13 +77,11 @@ def turnover_rollup(typed_turnover: DataFrame, ledger: DataFrame) -> DataFrame:
     level 3: (month, chapter, ledger); 2: (month, chapter); 1: month; 0: all.
     ``typed_turnover`` rows are unique per (on_date, account_rk).
     """
-    rows = typed_turnover.select(
-        "on_date", "account_rk", "debet_amount_rub", "credit_amount_rub",
-        F.substring("account_number", 1, 5).alias("ledger_account"),
-    )
-    joined, chapter_col, from_col = chapter_of(rows, ledger, "on_date")
-    picked = joined.groupBy("on_date", "account_rk").agg(
-        F.first("ledger_account").alias("ledger_account"),
+    sums = [F.sum(c).alias(c) for c in ("debet_amount_rub", "credit_amount_rub")]
+    # A ledger account has one chapter a day, so it is looked up after summing, for few rows.
+    daily = typed_turnover.groupBy("on_date", F.substring("account_number", 1, 5).alias("ledger_account")).agg(*sums)
+    joined, chapter_col, from_col = chapter_of(daily, ledger, "on_date")
+    picked = joined.groupBy("on_date", "ledger_account").agg(
         F.first("debet_amount_rub").alias("debet_amount_rub"),
         F.first("credit_amount_rub").alias("credit_amount_rub"),
         F.max_by(chapter_col, from_col).alias("chapter"),

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from daybook.operators import reports
 from daybook.operators.forecast import turnover_forecast
 from daybook.operators.histories import account_spans, days_by_date, days_of_runs
 from daybook.operators.positions import balance_roll_check
@@ -55,3 +56,15 @@ def test_forecast_reads_the_turnover_once(spark, scratch_dir):
     found = turnover_forecast(spark.read.parquet(f"{scratch_dir}/turnover"), DAY + dt.timedelta(days=59), 7, 60)
     assert "parquet" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert found.count() == 7
+
+
+def test_chapters_are_looked_up_for_sums_by_ledger_account(spark, monkeypatch):
+    sought, chapter_of = [], reports.chapter_of
+    monkeypatch.setattr(reports, "chapter_of", lambda rows, *rest: sought.append(rows) or chapter_of(rows, *rest))
+    rows = [(DAY, account, f"{10000 + account % 2}7", Decimal(account), None) for account in range(50)]
+    typed = spark.createDataFrame(rows, "on_date date, account_rk long, account_number string, debet_amount_rub decimal(23,8), credit_amount_rub decimal(23,8)")
+    versions = [("A", 10000, DAY - dt.timedelta(days=9), None), ("B", 10000, DAY, DAY), ("C", 10001, DAY + dt.timedelta(days=1), None)]
+    ledger_accounts = spark.createDataFrame(versions, "chapter string, ledger_account int, start_date date, end_date date")
+    found = {tuple(r)[:5] for r in reports.turnover_rollup(typed, ledger_accounts).collect()}
+    assert found == {(3, DAY, "B", "10000", 600), (3, DAY, None, "10001", 625), (2, DAY, "B", None, 600), (2, DAY, None, None, 625), (1, DAY, None, None, 1225), (0, None, None, None, 1225)}
+    assert sought[0].count() == 2
