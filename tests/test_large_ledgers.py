@@ -5,9 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from daybook.functions.sizing import tasks_for
 from daybook.operators import reports
 from daybook.operators.forecast import turnover_forecast
-from daybook.operators.histories import account_spans, days_by_date, days_of_runs
+from daybook.operators.histories import account_spans, balance_events, days_by_date, days_of_runs
 from daybook.operators.positions import balance_roll_check
 from daybook.operators.quality import unknown_account_postings
 from daybook.operators.versions import attach_account_version
@@ -68,3 +69,20 @@ def test_chapters_are_looked_up_for_sums_by_ledger_account(spark, monkeypatch):
     found = {tuple(r)[:5] for r in reports.turnover_rollup(typed, ledger_accounts).collect()}
     assert found == {(3, DAY, "B", "10000", 600), (3, DAY, None, "10001", 625), (2, DAY, "B", None, 600), (2, DAY, None, None, 625), (1, DAY, None, None, 1225), (0, None, None, None, 1225)}
     assert sought[0].count() == 2
+
+
+def test_balances_are_followed_in_more_tasks_for_larger_files(spark, scratch_dir):
+    spark.range(20_000).write.parquet(f"{scratch_dir}/rows")
+    stored = spark.read.parquet(f"{scratch_dir}/rows")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks_for(stored) == least == tasks_for(ledger.postings(spark))
+    tasks = tasks_for(stored, 4_000)
+    assert tasks > least
+
+    spans = account_spans(ledger.accounts(spark), DAY, DAY + dt.timedelta(days=9))
+    opening = spark.createDataFrame([(10, Decimal(5), Decimal(5))], "account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    moves = [(DAY, account, Decimal(3), Decimal(1), None, None) for account in (10, 20)]
+    turnover = spark.createDataFrame(moves, "on_date date, account_rk long, debet_amount decimal(23,8), credit_amount decimal(23,8), debet_amount_rub decimal(23,8), credit_amount_rub decimal(23,8)")
+    usual, spread = (balance_events(spans, opening, turnover, [DAY], n) for n in (None, tasks))
+    assert sorted(map(str, spread.collect())) == sorted(map(str, usual.collect()))
+    assert spread.rdd.getNumPartitions() == tasks
