@@ -1,11 +1,13 @@
 """Stored marts: backfill, reruns, emptied dates, split ranges, restarts, audit rows."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import histories
 from daybook.plans.jobs import (
     BALANCE_PROCESS,
     TURNOVER_PROCESS,
@@ -16,6 +18,7 @@ from daybook.plans.jobs import (
     store_seed,
     store_balances,
     store_turnover,
+    stored_balance_runs,
 )
 from daybook.schemas import DM_ACCOUNT_BALANCE_F, DM_ACCOUNT_TURNOVER_F, ETL_LOG
 from daybook.sources.tables import SourceTables
@@ -170,3 +173,15 @@ def test_overflow_raises_keeps_old_rows_and_logs_error(spark, scratch_dir):
     assert spark_rows(wh.read(DM_ACCOUNT_TURNOVER_F).where(F.col("on_date") == D(2018, 1, 2))) == before
     events = [r.event for r in wh.read(ETL_LOG).where("process = 'fill_account_turnover_f'").orderBy("created_at").collect()]
     assert events[-2:] == ["START", "ERROR"]
+
+
+def test_balances_of_many_account_days_are_followed_in_more_tasks(spark, scratch_dir, monkeypatch):
+    src = write_sources(spark, scratch_dir)
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "warehouse"))
+    store_seed(warehouse, src, SEED)
+    store_turnover(warehouse, src, START, END)
+    usual = sorted(map(str, stored_balance_runs(warehouse, src, START, END).collect()))
+    monkeypatch.setattr(histories, "ROWS_PER_TASK", 2)
+    spread = stored_balance_runs(warehouse, src, START, END)
+    assert sorted(map(str, spread.collect())) == usual
+    assert spread.rdd.getNumPartitions() == math.ceil(src.accounts.count() * 4 / 2) > 8
